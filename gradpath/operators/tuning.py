@@ -38,6 +38,20 @@ class Fold:
     n_train: int
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """Fewer, fuller partitions for small folds (never more than the input has).
+
+    MLlib runs several jobs per boosting round or tree level; on small folds
+    their cost is per task, so folds keep about ROWS_PER_PARTITION rows per
+    partition while large folds keep their parallelism.
+    """
+    wanted = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+
+
 def prepare_folds(rows: DataFrame, make_pre: Callable[[], Pipeline], label: str,
                   fold_col: str = "fold", k: int = 5, weighted: bool = False) -> list[Fold]:
     """Fit preprocessing per training fold and persist both sides' vectors."""
@@ -50,10 +64,13 @@ def prepare_folds(rows: DataFrame, make_pre: Callable[[], Pipeline], label: str,
         if weighted:
             weights = balanced_weights(tv, label).select(label, "weight")
             tv = tv.join(F.broadcast(weights), label, "inner")
-        tv = tv.persist(StorageLevel.MEMORY_AND_DISK)
-        vv = pre.transform(valid).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
-        folds.append(Fold(tv, vv, tv.count()))
+        n_train = tv.count()
+        tv = _sized(tv, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+        vv = pre.transform(valid).select("features", label)
+        vv = _sized(vv, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+        tv.count()
         vv.count()
+        folds.append(Fold(tv, vv, n_train))
     return folds
 
 
@@ -160,6 +177,45 @@ def evaluate_candidates(candidates: list[dict], folds: list[Fold],
         return list(pool.map(run, list(enumerate(candidates))))
 
 
+def evaluate_boosted_prefixes(candidates: list[dict], folds: list[Fold],
+                              make_estimator: Callable[[dict], object], parallelism: int,
+                              rounds_key: str = "n_estimators") -> list[Scored]:
+    """Cross-validate boosted regressors, sharing one fit per round count prefix.
+
+    Boosting is sequential and each round's randomness depends only on the
+    round number, so the first n rounds of a longer fit are exactly the
+    n-round model.  Candidates that differ only in ``rounds_key`` share one
+    fit with the largest count, and each candidate's fold score is read from
+    ``evaluateEachIteration`` (squared error) at its own count: negated RMSE,
+    identical to fitting it on its own.
+    """
+    groups: dict[str, list[int]] = {}
+    for i, params in enumerate(candidates):
+        key = json.dumps({k: v for k, v in params.items() if k != rounds_key}, sort_keys=True)
+        groups.setdefault(key, []).append(i)
+
+    def run(members: list[int]) -> dict[int, list[float]]:
+        longest = max(members, key=lambda i: int(candidates[i][rounds_key]))
+        scores: dict[int, list[float]] = {i: [] for i in members}
+        for fold in folds:
+            try:
+                model = make_estimator(candidates[longest]).fit(fold.train)
+                errors = model.evaluateEachIteration(fold.valid, "squared")
+                for i in members:
+                    scores[i].append(-math.sqrt(errors[int(candidates[i][rounds_key]) - 1]))
+            except Exception:
+                for i in members:
+                    scores[i].append(float("nan"))
+        return scores
+
+    merged: dict[int, list[float]] = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for part in pool.map(run, list(groups.values())):
+            merged.update(part)
+    return [Scored(i, params, merged[i], mean_score(merged[i]))
+            for i, params in enumerate(candidates)]
+
+
 def best_of(results: list[Scored]) -> Scored | None:
     """Highest mean score; the earliest candidate wins ties; failed ones cannot win."""
     best = None
