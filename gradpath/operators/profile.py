@@ -133,11 +133,13 @@ def scatter_points(snap: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson matrix with pairwise null handling, as (col_a, col_b, corr) rows.
 
-    Each row is unpivoted into its (i, j) value pairs for i <= j and a grouped
-    ``corr`` runs per pair; partial aggregation leaves one buffer per pair and
-    task, so the shuffle is tiny whatever the table size.  ``corr`` skips rows
-    where either side is null; a constant column or fewer than two complete
-    rows give null.  The lower triangle mirrors the upper one.
+    Each row is unpivoted into its (i, j) value pairs for i <= j and grouped
+    moments run per pair; partial aggregation leaves one buffer per pair and
+    task, so the shuffle is tiny whatever the table size.  Rows where either
+    side is null are skipped; a constant column or fewer than two complete
+    rows give null.  The correlation is covariance over the product of the
+    population deviations (ANSI-safe: no division by zero is evaluated).
+    The lower triangle mirrors the upper one.
     """
     pairs = []
     for i, a in enumerate(columns):
@@ -148,15 +150,18 @@ def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATION_COLUMNS)
                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
             ))
     long = df.select(F.inline(F.array(*pairs)))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = long.groupBy("i", "j").agg(
-        F.corr("x", "y").alias("c"),
-        F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("n"),
-        F.stddev_pop(F.when(F.col("y").isNotNull(), F.col("x"))).alias("sd"),
+        F.covar_pop(F.when(both, F.col("x")), F.when(both, F.col("y"))).alias("cov"),
+        F.count_if(both).alias("n"),
+        F.stddev_pop(F.when(both, F.col("x"))).alias("sx"),
+        F.stddev_pop(F.when(both, F.col("y"))).alias("sy"),
     )
+    constant = (F.col("sx") == 0) | (F.col("sy") == 0)
     value = (
-        F.when(F.col("n") < 2, F.lit(None).cast("double"))
-        .when(F.col("i") == F.col("j"), F.when(F.col("sd") > 0, F.lit(1.0)))
-        .otherwise(F.nanvl(F.col("c"), F.lit(None).cast("double")))
+        F.when((F.col("n") < 2) | constant, F.lit(None).cast("double"))
+        .when(F.col("i") == F.col("j"), F.lit(1.0))
+        .otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
     )
     names = F.array(*[F.lit(c) for c in columns])
     cell = stats.select("i", "j", value.alias("corr"))
