@@ -97,17 +97,6 @@ def neg_rmse_of(predictions: DataFrame, label: str = "label_log") -> float:
     return -float(row["rmse"])
 
 
-def cross_val_scores(folds: list[Fold], fit_score: Callable[[Fold], float]) -> list[float]:
-    """One score per fold, in fold order (NaN when a fit fails)."""
-    scores = []
-    for fold in folds:
-        try:
-            scores.append(float(fit_score(fold)))
-        except Exception:
-            scores.append(float("nan"))
-    return scores
-
-
 def mean_score(scores: list[float]) -> float | None:
     if not scores or any(math.isnan(s) for s in scores):
         return None
@@ -166,15 +155,27 @@ class Scored:
 
 def evaluate_candidates(candidates: list[dict], folds: list[Fold],
                         fit_score: Callable[[dict, Fold], float], parallelism: int) -> list[Scored]:
-    """Cross-validate every candidate; results keep the candidates' order."""
+    """Cross-validate every candidate; results keep the candidates' order.
+
+    Every (candidate, fold) fit is its own task in the pool, so even a search
+    with few candidates keeps ``parallelism`` fits in flight.  A failed fit
+    scores NaN, which makes its candidate's mean NULL.
+    """
 
     def run(item):
-        i, params = item
-        scores = cross_val_scores(folds, lambda fold: fit_score(params, fold))
-        return Scored(i, params, scores, mean_score(scores))
+        i, f = item
+        try:
+            return i, f, float(fit_score(candidates[i], folds[f]))
+        except Exception:
+            return i, f, float("nan")
 
+    tasks = [(i, f) for i in range(len(candidates)) for f in range(len(folds))]
+    scores = {i: [float("nan")] * len(folds) for i in range(len(candidates))}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(run, list(enumerate(candidates))))
+        for i, f, score in pool.map(run, tasks):
+            scores[i][f] = score
+    return [Scored(i, params, scores[i], mean_score(scores[i]))
+            for i, params in enumerate(candidates)]
 
 
 def evaluate_boosted_prefixes(candidates: list[dict], folds: list[Fold],
@@ -194,25 +195,24 @@ def evaluate_boosted_prefixes(candidates: list[dict], folds: list[Fold],
         key = json.dumps({k: v for k, v in params.items() if k != rounds_key}, sort_keys=True)
         groups.setdefault(key, []).append(i)
 
-    def run(members: list[int]) -> dict[int, list[float]]:
+    def run(item):
+        members, f = item
         longest = max(members, key=lambda i: int(candidates[i][rounds_key]))
-        scores: dict[int, list[float]] = {i: [] for i in members}
-        for fold in folds:
-            try:
-                model = make_estimator(candidates[longest]).fit(fold.train)
-                errors = model.evaluateEachIteration(fold.valid, "squared")
-                for i in members:
-                    scores[i].append(-math.sqrt(errors[int(candidates[i][rounds_key]) - 1]))
-            except Exception:
-                for i in members:
-                    scores[i].append(float("nan"))
-        return scores
-
-    merged: dict[int, list[float]] = {}
+        try:
+            model = make_estimator(candidates[longest]).fit(folds[f].train)
+            errors = model.evaluateEachIteration(folds[f].valid, "squared")
+            return [(i, f, -math.sqrt(errors[int(candidates[i][rounds_key]) - 1]))
+                    for i in members]
+        except Exception:
+            return [(i, f, float("nan")) for i in members]
+
+    tasks = [(members, f) for members in groups.values() for f in range(len(folds))]
+    scores = {i: [float("nan")] * len(folds) for i in range(len(candidates))}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for part in pool.map(run, list(groups.values())):
-            merged.update(part)
-    return [Scored(i, params, merged[i], mean_score(merged[i]))
+        for part in pool.map(run, tasks):
+            for i, f, score in part:
+                scores[i][f] = score
+    return [Scored(i, params, scores[i], mean_score(scores[i]))
             for i, params in enumerate(candidates)]
 
 
