@@ -61,3 +61,18 @@ def test_quarantine_stream_lists_each_invalid_request_once(spark, sf0001):
     unparsed = conformed.filter(~F.col("parsed")).select("request_id")
     ids = {r[0] for r in got.filter(F.array_contains("violations", "payload")).collect()}
     assert ids == {r[0] for r in unparsed.collect()}
+
+
+def test_stream_resumes_after_a_stop_without_loss_or_repeats(spark, sf0001):
+    """The request table arrives as two files; the stream stops after the first."""
+    root = tempfile.mkdtemp(prefix="stream-restart-")
+    table = os.path.join(root, "score_requests.parquet")
+    rows = requests_table(spark, sf0001)
+    cut = rows.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    rows.filter(F.col("received_at") <= cut).coalesce(1).write.parquet(os.path.join(table, "a"))
+    first = streams.dedupe_request_stream(spark, root).count()
+    rows.filter(F.col("received_at") > cut).coalesce(1).write.parquet(os.path.join(table, "b"))
+    resumed = streams.dedupe_request_stream(spark, root)
+    expected = first_deliveries(rows).select(*streams.DELIVERY_COLUMNS).toPandas()
+    assert 0 < first < len(expected)
+    assert_same_rows(resumed, expected)
