@@ -35,7 +35,7 @@ def floor_at_zero(value: Column) -> Column:
 
 
 def fixed_band(salary: Column) -> Column:
-    """Bands used when no reference cohort is available."""
+    """Bands used when no placed-student cohort is available."""
     return (
         F.when(salary < 5, F.lit("Low"))
         .when(salary < 9, F.lit("Medium"))
