@@ -53,7 +53,7 @@ def test_curve_metrics_match_brute_force_over_many_scores(spark):
     (153, 139, 20, 688, 0.6580645161290323),
     (153, 140, 20, 687, 0.6566523605150214),
 ])
-def test_confusion_matrices_reproduce_published_f1(spark, tp, fp, fn, tn, f1):
+def test_confusion_matrices_give_exact_threshold_metrics(spark, tp, fp, fn, tn, f1):
     rows = [(1, 1)] * tp + [(0, 1)] * fp + [(1, 0)] * fn + [(0, 0)] * tn
     df = spark.createDataFrame([("r", y, p) for y, p in rows], "run_id string, label int, prediction int")
     got = M.classification_metrics(df, ["run_id"]).first()
