@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,15 +59,42 @@ def _packed(bucket: int, decided: bool, doc: np.ndarray, mark: np.ndarray, at: n
             at.astype(np.uint32).tobytes(), b"" if decided else windows.tobytes())
 
 
-def _later_holders(windows: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Flags for entries whose window a smaller document holds, and for one entry of each first holder."""
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 5]
+    names = [field.split()[0] for field in _WINDOWS.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
+
+
+def _by_document(doc: np.ndarray, mark: np.ndarray, at: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Known repeats, packed by a hash of their document."""
+    bucket = (tb.mix(doc.astype(tb.U64)) % tb.U64(buckets)).astype(np.int64)
+    order = np.lexsort((at, mark, doc, bucket))
+    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+    return _rows([_packed(int(bucket[own[0]]), True, doc[own], mark[own], at[own], at[:0]) for own in parts])
+
+
+def _unpacked(batches: list[pa.RecordBatch] | Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """(document, mark, place, window) of every entry of a partition."""
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, tb.U64))]
+    for batch in batches:
+        for row in batch.to_pylist():
+            counts = np.frombuffer(row["counts"], np.uint32)
+            parts.append((
+                np.repeat(np.frombuffer(row["doc_ids"], np.int64), counts),
+                np.repeat(np.frombuffer(row["marks"], np.int64), counts),
+                np.frombuffer(row["at"], np.uint32), np.frombuffer(row["windows"], tb.U64)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _later_holders(windows: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Flags for entries whose window a smaller document holds."""
     order = np.lexsort((doc, windows))
     new = np.ones(len(order), dtype=bool)
     new[1:] = windows[order][1:] != windows[order][:-1]
     smallest = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
     later = np.zeros(len(order), dtype=bool)
     later[order] = doc[order] > smallest
-    return later, ~later
+    return later
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
@@ -101,38 +129,27 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, seed: int
             doc, mark = doc_ids[row], marks[row]
             # What this batch decides by itself needs no comparison elsewhere, so
             # a window that countless documents hold is sent once from each batch.
-            later, first = _later_holders(hashes, doc)
+            later = _later_holders(hashes, doc)
+            if later.any():
+                yield _by_document(doc[later], mark[later], at[later], buckets)
+            doc, mark, at, hashes = (x[~later] for x in (doc, mark, at, hashes))
             bucket = (tb.mix(hashes) % tb.U64(buckets)).astype(np.int64)
-            bucket[later] = (tb.mix(doc[later].astype(tb.U64)) % tb.U64(buckets)).astype(np.int64)
-            order = np.lexsort((at, mark, doc, later, bucket))
-            cuts = np.flatnonzero(np.diff(bucket[order] * 2 + later[order])) + 1
-            rows = [
-                _packed(int(bucket[own[0]]), bool(later[own[0]]), doc[own], mark[own], at[own], hashes[own])
-                for own in np.split(order, cuts)
-            ]
-            names = [field.split()[0] for field in _WINDOWS.split(", ")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int32() if k == 0 else pa.bool_() if k == 1 else pa.binary()) for k, x in enumerate(zip(*rows))], names)
+            order = np.lexsort((at, mark, doc, bucket))
+            parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+            yield _rows([_packed(int(bucket[own[0]]), False, doc[own], mark[own], at[own], hashes[own]) for own in parts])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, open_ = [], []
+        undecided = []
         for batch in batches:
-            for row in batch.to_pylist():
-                counts = np.frombuffer(row["counts"], np.uint32)
-                doc = np.repeat(np.frombuffer(row["doc_ids"], np.int64), counts)
-                mark = np.repeat(np.frombuffer(row["marks"], np.int64), counts)
-                at = np.frombuffer(row["at"], np.uint32)
-                if row["decided"]:
-                    known.append((doc, mark, at))
-                else:
-                    open_.append((doc, mark, at, np.frombuffer(row["windows"], tb.U64)))
-        if open_:
-            doc, mark, at, windows = (np.concatenate(x) for x in zip(*open_))
-            later, _ = _later_holders(windows, doc)
-            known.append((doc[later], mark[later], at[later]))
-        if not known:
-            return
-        doc, mark, at = (np.concatenate(x) for x in zip(*known))
+            yield batch.filter(batch.column("decided"))
+            undecided.append(batch.filter(pc.invert(batch.column("decided"))))
+        doc, mark, at, windows = _unpacked(undecided)
+        later = _later_holders(windows, doc)
+        if later.any():
+            yield _by_document(doc[later], mark[later], at[later], buckets)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc, mark, at, _ = _unpacked(batches)
         order = np.lexsort((at, mark, doc))
         doc, mark, at = doc[order], mark[order], at[order]
         new = np.flatnonzero(np.concatenate([[len(doc) > 0], (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1])]))
@@ -142,10 +159,10 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, seed: int
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc[new][part]), pa.array(mark[new][part]), places[part]], ["doc_id", "mark", "places"])
 
+    sent = documents.mapInArrow(spread, _WINDOWS)
     return (
-        documents.mapInArrow(spread, _WINDOWS)
-        .repartition(buckets, "bucket")
-        .mapInArrow(compare, "doc_id long, mark long, places array<int>")
+        sent.repartition(buckets, "bucket").mapInArrow(compare, _WINDOWS)
+        .repartition(buckets, "bucket").mapInArrow(gather, "doc_id long, mark long, places array<int>")
     )
 
 
