@@ -20,6 +20,7 @@ from gradpath.llm.textbytes import U64, mix
 
 SEGMENTS = 64
 SEGMENT_BITS = 1 << 22
+HELD_KEYS = 1 << 20  # keys that a task packs at once
 
 Keys = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
@@ -61,20 +62,28 @@ def keys_seen_twice(rows: DataFrame, keys: Keys) -> Broadcast:
     ``keys`` yields arrays; a key that one owner has several times counts each time.
     """
 
+    def packed_codes(found: list[np.ndarray]) -> pa.RecordBatch:
+        segments, codes = _codes(np.concatenate(found))
+        order = np.argsort(segments, kind="stable")
+        bounds = np.searchsorted(segments[order], np.arange(SEGMENTS + 1))
+        codes = codes[order]
+        full = [s for s in range(SEGMENTS) if bounds[s] < bounds[s + 1]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(full, pa.int32()),
+             pa.array([codes[bounds[s] : bounds[s + 1]].tobytes() for s in full], pa.binary())],
+            ["segment", "codes"])
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            found = list(keys(batch))
-            if not found:
-                continue
-            segments, codes = _codes(np.concatenate(found))
-            order = np.argsort(segments, kind="stable")
-            bounds = np.searchsorted(segments[order], np.arange(SEGMENTS + 1))
-            codes = codes[order]
-            full = [s for s in range(SEGMENTS) if bounds[s] < bounds[s + 1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()),
-                 pa.array([codes[bounds[s] : bounds[s + 1]].tobytes() for s in full], pa.binary())],
-                ["segment", "codes"])
+            for own in keys(batch):
+                found.append(own)
+                held += len(own)
+                if held >= HELD_KEYS:
+                    yield packed_codes(found)
+                    found, held = [], 0
+        if held:
+            yield packed_codes(found)
 
     packed = rows.mapInArrow(spread, "segment int, codes binary")
     folded = packed.repartition(SEGMENTS, "segment").mapInArrow(_fold, "segment int, bits binary")
