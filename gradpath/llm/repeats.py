@@ -88,7 +88,7 @@ def keys_seen_twice(rows: DataFrame, keys: Keys) -> Broadcast:
     packed = rows.mapInArrow(spread, "segment int, codes binary")
     folded = packed.repartition(SEGMENTS, "segment").mapInArrow(_fold, "segment int, bits binary")
     bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), dtype=np.uint8)
-    for row in folded.toLocalIterator():
+    for row in folded.collect():  # one row for each segment
         bits[row.segment] = np.frombuffer(row.bits, dtype=np.uint8)
     return rows.sparkSession.sparkContext.broadcast(bits)
 
