@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradpath.llm.documents import read_table
-from gradpath.llm.pieces import LONGEST, Memory, PieceEncoder, gathered
+from gradpath.llm.pieces import LONGEST, Memory, PieceEncoder, gathered, joined
 from gradpath.llm.textbytes import SLICE_BYTES, binary_column, slices
 
 # How the rank files' vocabularies split a text into pre-tokens.
@@ -99,8 +99,8 @@ class BytePairEncoding:
                 waiting = (left, at)
         return [ranks[part] for part in parts if part is not None]
 
-    def encode_strings(self, strings: list[str]) -> list[bytes]:
-        """Little-endian int32 ids of each string, each pattern match encoded by itself."""
+    def encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all strings, ids in each), each pattern match encoded by itself."""
         known, split = self._known, self._split
         known.age()
         done = []
@@ -114,7 +114,7 @@ class BytePairEncoding:
                         known[token] = found
                 ids.append(found)
             done.append(b"".join(ids))
-        return done
+        return joined(done)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(bytes, byte bounds) of the id sequences ``ids[bounds[i]:bounds[i + 1]]``."""

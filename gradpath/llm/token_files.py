@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradpath.llm.documents import read_table
-from gradpath.llm.pieces import PieceEncoder
+from gradpath.llm.pieces import PieceEncoder, joined
 from gradpath.llm.scratch import shared_folder
 from gradpath.llm.textbytes import slices
 
@@ -30,6 +30,8 @@ LANES = BLOCK // 32
 PACKED_SHARE = 0.95  # of a block's distances that its width must fit
 HEADER = np.dtype([("low", "<u4"), ("width", "u1"), ("unused", "u1"), ("exceptions", "<u2")])
 END_OF_TEXT = 2
+SPACE = "\u0120"  # how byte-level vocabularies write a space
+RUN = 1000  # words that the tokenizer gets as one string
 
 _FILE = (
     "part int, first long, doc_ids array<long>, sizes array<int>, n_ids int, "
@@ -123,11 +125,19 @@ def _tokenizer(path: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode(strings: list[str]) -> list[bytes]:
+    def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<i4").tobytes() for x in found]
+        return joined([np.array(x.ids, dtype="<i4").tobytes() for x in found])
 
-    return PieceEncoder(encode, 400_000)
+    after_space = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    after_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encodes many words in one string; a word starts where a token starts with a space."""
+        ids, _ = encode(["".join(words[i : i + RUN]) for i in range(0, len(words), RUN)])
+        return ids, np.diff(np.append(np.flatnonzero(after_space[ids]), len(ids)))
+
+    return PieceEncoder(encode, encode_words)
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = END_OF_TEXT) -> None:
