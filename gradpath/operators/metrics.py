@@ -138,7 +138,7 @@ def curve_metrics(df: DataFrame, keys: list[str], label: str = "label",
     return sums.select(
         *keys,
         F.when((F.col("P") > 0) & (F.col("N") > 0),
-               _ratio(F.col("auc_num"), F.col("P") * F.col("N"))).alias("roc_auc"),
+               _ratio(F.col("auc_num"), F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, _ratio(F.col("ap_num"), F.col("P"))).alias("average_precision"),
     )
 

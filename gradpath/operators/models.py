@@ -62,13 +62,16 @@ class LearnerSpec:
 def _depth(value) -> int:
     if value is None or value == -1:
         return MAX_DEPTH
-    return min(int(value), MAX_DEPTH)
+    if int(value) > MAX_DEPTH:
+        raise ValueError(f"max_depth {value} is above {MAX_DEPTH}, the deepest tree that MLlib grows")
+    return int(value)
 
 
 def _leaf_depth(max_depth, num_leaves) -> int:
+    """The greatest depth at which no tree can have more than ``num_leaves`` leaves."""
     depth = _depth(max_depth)
     if num_leaves is not None:
-        depth = min(depth, max(1, math.ceil(math.log2(int(num_leaves)))))
+        depth = min(depth, max(1, int(num_leaves).bit_length() - 1))
     return depth
 
 

@@ -73,12 +73,13 @@ def stratified_quotas(df: DataFrame, label: str) -> DataFrame:
     all_rows = Window.partitionBy()
     k = test_size(F.sum("n_c").over(all_rows))
     n = F.sum("n_c").over(all_rows)
+    product = "(cast(k as decimal(19, 0)) * cast(n_c as decimal(19, 0)))"  # too large for a bigint
     with_share = counts.select(
         label, "n_c", k.alias("k"), n.alias("n"),
     ).select(
         label, "n_c", "k", "n",
-        F.floor(F.col("k") * F.col("n_c") / F.col("n")).cast("bigint").alias("base"),
-        F.pmod(F.col("k") * F.col("n_c"), F.col("n")).alias("remainder"),
+        F.expr(f"{product} div n").alias("base"),
+        F.expr(f"{product} % n").alias("remainder"),
     )
     leftover = F.col("k") - F.sum("base").over(all_rows)
     order = Window.partitionBy().orderBy(F.col("remainder").desc(), F.col(label).asc())

@@ -38,20 +38,6 @@ class Fold:
     n_train: int
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    """Fewer, fuller partitions for small folds (never more than the input has).
-
-    MLlib runs several jobs per boosting round or tree level; on small folds
-    their cost is per task, so folds keep about ROWS_PER_PARTITION rows per
-    partition while large folds keep their parallelism.
-    """
-    wanted = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
-
-
 def prepare_folds(rows: DataFrame, make_pre: Callable[[], Pipeline], label: str,
                   fold_col: str = "fold", k: int = 5, weighted: bool = False) -> list[Fold]:
     """Fit preprocessing per training fold and persist both sides' vectors."""
@@ -65,9 +51,9 @@ def prepare_folds(rows: DataFrame, make_pre: Callable[[], Pipeline], label: str,
             weights = balanced_weights(tv, label).select(label, "weight")
             tv = tv.join(F.broadcast(weights), label, "inner")
         n_train = tv.count()
-        tv = _sized(tv, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+        tv = tv.persist(StorageLevel.MEMORY_AND_DISK)
         vv = pre.transform(valid).select("features", label)
-        vv = _sized(vv, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+        vv = vv.persist(StorageLevel.MEMORY_AND_DISK)
         tv.count()
         vv.count()
         folds.append(Fold(tv, vv, n_train))

@@ -52,6 +52,18 @@ def current_from_state(state: DataFrame) -> DataFrame:
     return state.join(single, KEY, "left_semi").select(*STUDENT_COLUMNS)
 
 
+# ``content`` is a digest of the file's rows; ``fresh`` marks the first file of a new state.
+LOG_SCHEMA = "seq long, source_file string, content string, fresh boolean, state string"
+
+
+def file_contents(raw: DataFrame, files: list[str]) -> dict[str, str]:
+    """A digest of each file's rows, whatever their order: one short text per file."""
+    rows = raw.filter(F.col("source_file").isin(files)).groupBy("source_file").agg(
+        F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64(*STUDENT_COLUMNS).cast("decimal(20, 0)"))).alias("content")
+    )
+    return {r["source_file"]: r["content"] for r in rows.collect()}
+
+
 class MergeLog:
     """Commit log of merged files: one small JSON table per committed version.
 
@@ -66,17 +78,15 @@ class MergeLog:
 
     def entries(self) -> list[dict]:
         try:
-            rows = self.spark.read.schema("seq long, source_file string, state string").json(
+            rows = self.spark.read.schema(LOG_SCHEMA).json(
                 os.path.join(self.log_dir, "*")
             ).collect()
         except AnalysisException:
             return []
         return sorted((r.asDict() for r in rows), key=lambda e: e["seq"])
 
-    def commit(self, seq: int, source_file: str, state_path: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(seq, source_file, state_path)], "seq long, source_file string, state string"
-        )
+    def commit(self, seq: int, source_file: str, content: str, fresh: bool, state_path: str) -> None:
+        entry = self.spark.createDataFrame([(seq, source_file, content, fresh, state_path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(os.path.join(self.log_dir, f"{seq:08d}"))
 
 
@@ -84,13 +94,19 @@ def merge_files(spark: SparkSession, raw: DataFrame, root: str, files: list[str]
     """Merge ``files`` (values of source_file) one at a time into the state under ``root``.
 
     Already committed files are skipped, so a rerun or a restart after a stop
-    continues with the first unmerged file.  Returns the current snapshot.
+    continues with the first unmerged file.  If a merged file has other rows
+    now, the state is built anew from all files.  Returns the current snapshot.
     """
     log = MergeLog(spark, root)
     entries = log.entries()
-    done = {e["source_file"] for e in entries}
     seq = entries[-1]["seq"] if entries else 0
     state_path = entries[-1]["state"] if entries else None
+    contents = file_contents(raw, files)
+    done: dict[str, str] = {}
+    for entry in entries:
+        done = {**({} if entry["fresh"] else done), entry["source_file"]: entry["content"]}
+    if any(contents.get(name, content) != content for name, content in done.items()):
+        done, state_path = {}, None
 
     for source_file in sorted(files):
         if source_file in done:
@@ -105,9 +121,9 @@ def merge_files(spark: SparkSession, raw: DataFrame, root: str, files: list[str]
         new_path = os.path.join(root, f"state-{seq:08d}")
         (new_state.repartition(F.col(KEY)).sortWithinPartitions(KEY)
          .write.mode("overwrite").parquet(new_path))
-        log.commit(seq, source_file, new_path)
+        log.commit(seq, source_file, contents.get(source_file, ""), state_path is None, new_path)
         state_path = new_path
-        done.add(source_file)
+        done[source_file] = contents.get(source_file, "")
 
     if state_path is None:
         return current_from_state(spark.createDataFrame([], STUDENTS_SCHEMA))

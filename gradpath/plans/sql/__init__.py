@@ -19,6 +19,9 @@ JOB_SQL = {
     "ingest_students": "current_student_records",
     "merge_student_updates": "current_student_records",
     "quarantine_students": "quarantined_student_rows",
+    "student_history": "student_version_periods",
+    "request_drift_by_month": "request_value_drift",
+    "rerank_on_corrected_labels": "ranks_on_current_labels",
     "column_kinds": "student_column_kinds",
     "decode_labels": "placement_code_counts",
     "engineered_features": "engineered_training_features",

@@ -20,6 +20,7 @@ from gradpath.functions.features import (
     training_feature_exprs,
 )
 from gradpath.functions.labels import decode_label
+from gradpath.operators.history import version_periods
 from gradpath.operators.snapshot import current_records, quarantined_records
 from gradpath.operators.upsert import merge_files
 from gradpath.sources.schema import (
@@ -31,7 +32,7 @@ from gradpath.sources.schema import (
     STUDENTS_SCHEMA,
 )
 from gradpath.sources.storage import work_path
-from gradpath.sources.tables import read_students
+from gradpath.sources.tables import read_students, table_path
 
 
 def _input_tag(tables_dir: str) -> str:
@@ -99,11 +100,21 @@ def merge_student_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_files(spark, raw, root, files)
 
 
-def column_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numeric, categorical or other kind of every student column, by declared type."""
-    from gradpath.sources.tables import read_table
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid version of each student with the time it held, written as a table.
+
+    Training data as of a past date are the versions recorded up to then whose
+    ``valid_to`` is later or null.
+    """
+    path = os.path.join(work_path(spark, "history", _input_tag(tables_dir)), "student_versions")
+    periods = version_periods(read_students(spark, tables_dir))
+    periods.write.mode("overwrite").parquet(path)
+    return spark.read.schema(periods.schema).parquet(path)
 
-    schema = read_table(spark, tables_dir, "students").schema
+
+def column_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric, categorical or other kind of every column that the student files declare."""
+    schema = spark.read.parquet(table_path(tables_dir, "students")).schema
     rows = []
     for pos, field in enumerate(schema.fields, start=1):
         dtype = field.dataType

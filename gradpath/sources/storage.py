@@ -15,24 +15,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, created for local sessions."""
+    """The configured shared folder itself, so that a later session finds earlier work.
+
+    A local session without the setting gets a folder of its own.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
-    if root is None:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if sc.getCheckpointDir() is None:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs that write tables need a "
                 "folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="gradpath-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gradpath-"))
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
