@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import duckdb
 import numpy as np
@@ -37,6 +37,8 @@ def _norm(v):
         if v is pd.NaT:
             return None
         v = v.to_pydatetime()
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return datetime(v.year, v.month, v.day)
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
