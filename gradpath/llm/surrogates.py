@@ -178,18 +178,17 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         .withColumn("surrogate", _surrogate(F.col("kind"), F.col("canonical"), F.col("found"), secret, F.col("attempt")))
         .groupBy("_mark", "_length").agg(F.map_from_entries(F.collect_set(F.struct("found", "surrogate"))).alias("_surrogates"))
     )
-    rows = rows.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
-    clean = rows.where(F.size("_found") == 0).select(*names, F.lit(0).alias("n_entities"))
-    replaced = F.concat(
-        F.transform("_found", lambda x: F.element_at("_surrogates", x)), F.array(F.lit("")))
-    changed = (
-        rows.where(F.size("_found") > 0)
-        .withColumn("_mark", F.xxhash64("text")).withColumn("_length", F.length("text"))
-        .join(surrogates, ["_mark", "_length"])
-        .withColumn("text", F.array_join(F.zip_with(F.split("text", _ANY), replaced, lambda gap, new: F.concat(gap, new)), ""))
-        .select(*names, F.size("_found").alias("n_entities"))
+    # Rows without a match have no personal data, so the patterns search every text only once.
+    replaced = F.concat(F.transform(found, lambda x: F.element_at("_surrogates", x)), F.array(F.lit("")))
+    rewritten = F.array_join(F.zip_with(F.split("text", _ANY), replaced, lambda gap, new: F.concat(gap, new)), "")
+    has_entities = F.col("_surrogates").isNotNull()
+    return (
+        rows.withColumn("_mark", F.xxhash64("text")).withColumn("_length", F.length("text"))
+        .join(surrogates, ["_mark", "_length"], "left")
+        .withColumn("n_entities", F.when(has_entities, F.size(found)).otherwise(0))
+        .withColumn("text", F.when(has_entities, rewritten).otherwise(F.col("text")))
+        .select(*names, "n_entities")
     )
-    return clean.unionByName(changed)
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
