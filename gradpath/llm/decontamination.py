@@ -33,7 +33,7 @@ _UNITS = (
 
 def _tokens(text: Column) -> Column:
     """The text's tokens, each followed by a space; names inside a sentence carry a mark."""
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME_MARK)
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", _NAME_MARK)
     parted = F.regexp_replace(
         marked, r"(?:[^\p{L}\p{M}\p{N}.,\x01]|(?<![0-9])[.,]|[.,](?![0-9]))+", " ")
     return F.concat(F.ltrim(parted), F.lit(" "))
@@ -42,13 +42,13 @@ def _tokens(text: Column) -> Column:
 def _template(tokens: Column) -> Column:
     """The tokens lower-cased, with placeholders for numbers, the units after them, and names."""
     named = F.regexp_replace(tokens, r"\x01\S+", NAME)
-    numbers = F.regexp_replace(F.lower(named), r"(?<!\S)(?!2 )[0-9][0-9.,]*(?=\s)", NUMBER)
-    return F.regexp_replace(numbers, rf"(?<=(?<!\S)0 )(?:{_UNITS})(?=\s)", UNIT)
+    numbers = F.regexp_replace(F.lower(named), r"(?=[0-9])(?<!\S)(?!2 )[0-9.,]+(?=\s)", NUMBER)
+    return F.regexp_replace(numbers, rf"0 (?<=(?<!\S)0 )(?:{_UNITS})(?=\s)", f"{NUMBER} {UNIT}")
 
 
 def _windows(rows: DataFrame, size: int) -> DataFrame:
     """``rows`` (with text) by template window: ``at``, ``template`` and the text's ``tokens``."""
-    every = F.regexp_extract_all("whole", F.lit(rf"(?<!\S)(?=((?:\S+ ){{{size}}}))"), 1)
+    every = F.regexp_extract_all("whole", F.lit(rf"(?=((?:\S++ ){{{size}}}))\S++ "), 1)
     return (
         rows.withColumn("tokens", _tokens(F.coalesce(F.col("text").cast("string"), F.lit("")))).drop("text")
         .withColumn("whole", _template(F.col("tokens")))
