@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gradpath.llm import textbytes as tb
 from gradpath.llm.documents import read_table
 from gradpath.llm.repeats import keys_seen_twice, may_repeat
+from gradpath.llm.scratch import stored
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -73,7 +74,8 @@ def deduplicate_lines(
                     ["line", "doc_id"])
 
     held = ids.mapInArrow(occurrences, "line long, doc_id long")
-    shared = (
+    # Stored, so that the join knows its size and can split the occurrences of a very common line.
+    shared = stored(
         held.groupBy("line", "doc_id").agg(F.lit(1).alias("one"))
         .groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
