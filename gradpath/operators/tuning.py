@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
+import logging
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +41,8 @@ class Fold:
 
 ROWS_PER_PARTITION = 200_000
 
+log = logging.getLogger(__name__)
+
 
 def _sized(df: DataFrame, rows: int) -> DataFrame:
     """Fewer, fuller partitions for small folds (never more than the input has).
@@ -153,6 +156,29 @@ class Scored:
     mean: float | None
 
 
+def _failed(params: dict, fold: int) -> float:
+    """Logs why a fit failed; its score is NaN."""
+    log.warning("No score for %s on fold %d", params, fold + 1, exc_info=True)
+    return float("nan")
+
+
+def _in_order(candidates: list[dict], n_folds: int, tasks: list, run: Callable, parallelism: int) -> list[Scored]:
+    """Runs all tasks, each giving (candidate, fold, score) triples, and sorts the scores by candidate.
+
+    Raises an error when no candidate has a score on every fold, as there is
+    nothing to choose from then.
+    """
+    scores = [[float("nan")] * n_folds for _ in candidates]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for part in pool.map(run, tasks):
+            for i, f, score in part:
+                scores[i][f] = score
+    results = [Scored(i, params, scores[i], mean_score(scores[i])) for i, params in enumerate(candidates)]
+    if results and all(r.mean is None for r in results):
+        raise RuntimeError(f"All {len(results)} candidates failed; the log has the causes")
+    return results
+
+
 def evaluate_candidates(candidates: list[dict], folds: list[Fold],
                         fit_score: Callable[[dict, Fold], float], parallelism: int) -> list[Scored]:
     """Cross-validate every candidate; results keep the candidates' order.
@@ -165,17 +191,12 @@ def evaluate_candidates(candidates: list[dict], folds: list[Fold],
     def run(item):
         i, f = item
         try:
-            return i, f, float(fit_score(candidates[i], folds[f]))
+            return [(i, f, float(fit_score(candidates[i], folds[f])))]
         except Exception:
-            return i, f, float("nan")
+            return [(i, f, _failed(candidates[i], f))]
 
     tasks = [(i, f) for i in range(len(candidates)) for f in range(len(folds))]
-    scores = {i: [float("nan")] * len(folds) for i in range(len(candidates))}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for i, f, score in pool.map(run, tasks):
-            scores[i][f] = score
-    return [Scored(i, params, scores[i], mean_score(scores[i]))
-            for i, params in enumerate(candidates)]
+    return _in_order(candidates, len(folds), tasks, run, parallelism)
 
 
 def evaluate_boosted_prefixes(candidates: list[dict], folds: list[Fold],
@@ -204,16 +225,11 @@ def evaluate_boosted_prefixes(candidates: list[dict], folds: list[Fold],
             return [(i, f, -math.sqrt(errors[int(candidates[i][rounds_key]) - 1]))
                     for i in members]
         except Exception:
-            return [(i, f, float("nan")) for i in members]
+            score = _failed(candidates[longest], f)
+            return [(i, f, score) for i in members]
 
     tasks = [(members, f) for members in groups.values() for f in range(len(folds))]
-    scores = {i: [float("nan")] * len(folds) for i in range(len(candidates))}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for part in pool.map(run, tasks):
-            for i, f, score in part:
-                scores[i][f] = score
-    return [Scored(i, params, scores[i], mean_score(scores[i]))
-            for i, params in enumerate(candidates)]
+    return _in_order(candidates, len(folds), tasks, run, parallelism)
 
 
 def evaluate_iteration_caps(candidates: list[dict], folds: list[Fold],
@@ -247,18 +263,12 @@ def evaluate_iteration_caps(candidates: list[dict], folds: list[Fold],
                 if model.summary.totalIterations < int(candidates[i][cap_key]):
                     shared = value
             except Exception:
-                value = float("nan")
+                value = _failed(candidates[i], f)
             out.append((i, f, value))
         return out
 
     tasks = [(members, f) for members in groups.values() for f in range(len(folds))]
-    scores = {i: [float("nan")] * len(folds) for i in range(len(candidates))}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for part in pool.map(run, tasks):
-            for i, f, value in part:
-                scores[i][f] = value
-    return [Scored(i, params, scores[i], mean_score(scores[i]))
-            for i, params in enumerate(candidates)]
+    return _in_order(candidates, len(folds), tasks, run, parallelism)
 
 
 def best_of(results: list[Scored]) -> Scored | None:
