@@ -28,6 +28,7 @@ WINDOW_BYTES = 200
 SEED_BYTES = 40
 SHARDS_PER_PARTITION = 4
 MEMORY_BYTES = 32 << 20  # of suffix texts that a shard keeps out of the disk
+GROUP_BYTES = 32 << 20  # of texts whose equal stretches are merged before they are sent
 
 _PAD = 0xFF  # never part of UTF-8
 _SUFFIXES = "seed long, doc_id long, mark long, first int, before int, text binary, start int, stop int"
@@ -124,6 +125,19 @@ def _seeded_windows(texts: tb.Texts, window: int, seed: int) -> tuple[np.ndarray
     return runs[at], row[whole[heads]], at, whole[heads], whole[tails]
 
 
+def _groups(slices: Iterator[tb.Texts]) -> Iterator[list[tb.Texts]]:
+    """The slices in lists of about ``GROUP_BYTES``."""
+    group, held = [], 0
+    for texts in slices:
+        group.append(texts)
+        held += len(texts.data)
+        if held >= GROUP_BYTES:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES) -> DataFrame:
     """(doc_id, mark, start, stop): byte spans covered by windows that also start elsewhere.
 
@@ -142,31 +156,37 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, seed: int =
         names = [field.split()[0] for field in _SUFFIXES.split(", ")]
         for batch in batches:
             doc_ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
-            met = np.zeros(0, dtype=tb.U64)  # stretches that this batch has sent
-            for texts in tb.slices(batch.column("text")):
-                keys, row, at, first, last = _seeded_windows(texts, window, seed)
-                again = may_repeat(shared.value, keys)
-                keys, row, at, first, last = (x[again] for x in (keys, row, at, first, last))
-                if not len(keys):
-                    continue
-                stretch = tb.overlapping_hashes(texts, first, last + window) + tb.mix((at - first).astype(tb.U64))
-                # Of equal stretches in a batch one is sent; all others are repeats already.
-                _, one = np.unique(stretch, return_index=True)
-                known = np.ones(len(keys), dtype=bool)
-                known[one] = np.isin(stretch[one], met)
-                met = np.union1d(met, stretch)
-                twin = np.isin(stretch, stretch[known])
-                begin = texts.offsets[row]
-                sizes = np.where(known, 0, last + window - first)
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                data = texts.data[np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], sizes)]
-                spread_keys = np.where(known, tb.mix(keys + np.arange(len(keys), dtype=tb.U64)), keys)
-                integers = lambda x: pa.array(x.astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(spread_keys.view(np.int64)), pa.array(doc_ids[texts.first_row + row]),
-                     pa.array(marks[texts.first_row + row]), integers(first - begin), integers(at - first),
-                     tb.binary_column(data, bounds),
-                     integers(np.where(twin, first - begin, 0)), integers(np.where(twin, last + window - begin, 0))], names)
+            for group in _groups(tb.slices(batch.column("text"))):
+                found = []
+                for texts in group:
+                    runs = _seeded_windows(texts, window, seed)
+                    again = may_repeat(shared.value, runs[0])
+                    keys, row, at, first, last = (x[again] for x in runs)
+                    stretch = (
+                        tb.overlapping_hashes(texts, first, last + window) + tb.mix((at - first).astype(tb.U64))
+                        if len(keys) else keys)
+                    found.append((keys, row, at, first, last, stretch))
+                # Of equal stretches in a group one is sent; all of them, that one too, are repeats already.
+                _, one, place, copies = np.unique(
+                    np.concatenate([x[-1] for x in found]), return_index=True, return_inverse=True, return_counts=True)
+                all_known, all_twin = np.ones(len(place), dtype=bool), copies[place] > 1
+                all_known[one] = False
+                cuts = np.cumsum([len(x[0]) for x in found])[:-1]
+                for texts, runs, known, twin in zip(group, found, np.split(all_known, cuts), np.split(all_twin, cuts)):
+                    keys, row, at, first, last, _ = runs
+                    if not len(keys):
+                        continue
+                    begin = texts.offsets[row]
+                    sizes = np.where(known, 0, last + window - first)
+                    bounds = np.concatenate([[0], np.cumsum(sizes)])
+                    data = texts.data[np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], sizes)]
+                    spread_keys = np.where(known, tb.mix(keys + np.arange(len(keys), dtype=tb.U64)), keys)
+                    integers = lambda x: pa.array(x.astype(np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(spread_keys.view(np.int64)), pa.array(doc_ids[texts.first_row + row]),
+                         pa.array(marks[texts.first_row + row]), integers(first - begin), integers(at - first),
+                         tb.binary_column(data, bounds),
+                         integers(np.where(twin, first - begin, 0)), integers(np.where(twin, last + window - begin, 0))], names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, kept = SuffixColumns(width), []

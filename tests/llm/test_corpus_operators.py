@@ -137,6 +137,19 @@ def test_substrings_equal_brute_force(documents):
     assert {row.doc_id: (bytes(row.kept), row.n_removed, row.n_spans) for row in found} == want
 
 
+@pytest.mark.parametrize("group_bytes", [substrings.GROUP_BYTES, 1])
+def test_substrings_repeat_far_apart_in_one_batch(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(substrings, "GROUP_BYTES", group_bytes)
+    r = random.Random(8)
+    letters = lambda n: "".join(r.choices("abcdefghijklmnop", k=n))
+    copy, between = letters(3_000), [letters(5 << 19) for _ in range(2)]
+    texts = [copy, between[0], copy, between[1], copy + letters(100)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {row.doc_id: row for row in substrings.remove_repeated_substrings(rows).collect()}
+    assert [found[k].n_removed for k in range(5)] == [3_000, 0, 3_000, 0, 3_000]
+    assert bytes(found[4].kept).decode() == texts[4][3_000:]
+
+
 @pytest.mark.parametrize("size,percent", [(4, 85), (2, 60)])
 def test_jaccard_groups_equal_brute_force(documents, size, percent):
     sets = {}
