@@ -29,8 +29,9 @@ def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops rejected documents, and rows without a doc_id, which later stages can't place."""
-    return _without(documents.where("doc_id is not null"), judge_documents(documents).where("not kept"))
+    """Removes furniture lines, rejected documents, and rows without a doc_id, which later stages can't place."""
+    kept = judge_documents(documents.where("doc_id is not null")).where("kept")
+    return kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(documents.columns)
 
 
 def line_dedup(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -178,6 +178,25 @@ def test_quality_finds_furniture_but_spares_copies(spark):
     assert all(found[k].kept for k in [*range(100, 160), 200])
 
 
+def test_quality_removes_furniture_lines_that_stand_together(spark):
+    r = random.Random(3)
+    prose = lambda n: " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(n))
+    menu = [prose(8) for _ in range(10)]
+    own = {k: [prose(15), prose(15 if k < 60 else 60)] for k in range(70)}
+    rows = [(k, "\n".join([*menu[:5], own[k][0], *menu[5:], own[k][1]]), "s") for k in own]
+    rows += [(100 + k, rows[0][1], "s") for k in range(200)]  # copies don't hide what the others share
+    rows += [(300 + k, f"{menu[0]}\n{prose(60)}", "other") for k in range(3)] + [(None, rows[0][1], "s")]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == len(rows)
+    texts = {key: text for key, text, _ in rows}
+    for row in found:
+        same = row.doc_id if row.doc_id is None or row.doc_id < 100 or row.doc_id >= 300 else 0
+        shared = same in own
+        assert row.text == ("\n".join(own[same]) if shared else texts[row.doc_id])
+        assert row.furniture_words == (80 if shared else 0)
+        assert not row.base_failed and row.kept == (not shared or same >= 60)
+
+
 def test_decontamination_checks_slots(spark):
     question = "A farmer named Oskar Brandt sells 12 apples for 30 euros each and then sells 12 more pears to the market"
     texts = [
