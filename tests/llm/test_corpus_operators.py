@@ -167,6 +167,14 @@ def test_jaccard_groups_equal_brute_force(documents, size, percent):
         doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+@pytest.mark.parametrize("size,percent,words", [(4, 85, 9), (5, 80, 8)])
+def test_jaccard_links_short_texts_of_different_sizes(spark, size, percent, words):
+    texts = [" ".join(f"w{pair}x{k}" for k in range(words + more)) for pair in range(50) for more in (0, 1)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.near_duplicates(rows, size, percent).collect()
+    assert {row.doc_id: row.component_id for row in found} == {k: k - k % 2 for k in range(100)}
+
+
 def test_quality_finds_furniture_but_spares_copies(spark):
     r = random.Random(2)
     prose = lambda n: " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(n))
