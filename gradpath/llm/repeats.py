@@ -2,14 +2,17 @@
 
 The first filter holds keys seen once, the second those seen again.  Both are
 cut into segments by the keys' top bits, so that segments fill in parallel,
-and their size is fixed whatever the corpus: 32 MB for the second filter, the
-only part that reaches the driver and the executors.  A false positive costs
-work, never a wrong result, as callers confirm each suspect exactly.
+and their size is fixed whatever the corpus: 32 MB at most for the second
+filter, the only part that reaches the driver and the executors.  It travels
+compressed and is unpacked where it is used.  A false positive costs work,
+never a wrong result, as callers confirm each suspect exactly.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,20 @@ HELD_KEYS = 1 << 20  # keys that a task packs at once
 Keys = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 
+class RepeatedKeys:
+    """The second filter, packed by segment; ``bits`` unpacks it once in each process."""
+
+    def __init__(self, segments: dict[int, bytes]):
+        self.segments = segments
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), dtype=np.uint8)
+        for segment, packed in self.segments.items():
+            bits[segment] = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+        return bits
+
+
 def _codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's segment and the 32 bits that stand for it there."""
     keys = mix(keys)
@@ -51,9 +68,9 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             once[segment][first] = once[segment][second] = True
             twice[segment][first[again]] = twice[segment][second[again]] = True
     for segment, bits in twice.items():
+        packed = zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([segment], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])],
-            ["segment", "bits"])
+            [pa.array([segment], pa.int32()), pa.array([packed])], ["segment", "bits"])
 
 
 def keys_seen_twice(rows: DataFrame, keys: Keys) -> Broadcast:
@@ -87,15 +104,13 @@ def keys_seen_twice(rows: DataFrame, keys: Keys) -> Broadcast:
 
     packed = rows.mapInArrow(spread, "segment int, codes binary")
     folded = packed.repartition(SEGMENTS, "segment").mapInArrow(_fold, "segment int, bits binary")
-    bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), dtype=np.uint8)
-    for row in folded.collect():  # one row for each segment
-        bits[row.segment] = np.frombuffer(row.bits, dtype=np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(bits)
+    segments = {row.segment: bytes(row.bits) for row in folded.collect()}  # one row for each segment
+    return rows.sparkSession.sparkContext.broadcast(RepeatedKeys(segments))
 
 
-def may_repeat(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def may_repeat(repeated: RepeatedKeys, keys: np.ndarray) -> np.ndarray:
     """Flags for keys that the second filter holds: every repeated key, and few others."""
-    segments, codes = _codes(keys)
+    bits, (segments, codes) = repeated.bits, _codes(keys)
     first, second = _places(codes)
     found = bits[segments, first >> 3] >> (first & 7) & bits[segments, second >> 3] >> (second & 7)
     return (found & 1).astype(bool)
