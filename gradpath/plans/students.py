@@ -44,24 +44,29 @@ def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_records(read_students(spark, tables_dir))
 
 
-def write_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
-    """Write the snapshot and its quarantine as Parquet tables under ``out_dir``.
+def write_student_tables(snap: DataFrame, quarantine: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write a snapshot and its quarantine as Parquet tables under ``out_dir``.
 
     The snapshot is hash-partitioned and sorted by student_id so later joins
     and lookups on the key read co-located, ordered files.  Both writes
     overwrite, so a rerun over the same exports leaves the tables unchanged.
     """
-    raw = read_students(spark, tables_dir)
     snap_path = os.path.join(out_dir, "students_snapshot")
     quarantine_path = os.path.join(out_dir, "students_quarantine")
-    (current_records(raw).repartition(F.col("student_id"))
+    (snap.repartition(F.col("student_id"))
      .sortWithinPartitions("student_id").write.mode("overwrite").parquet(snap_path))
-    (quarantined_records(raw).repartition(F.col("student_id"))
+    (quarantine.repartition(F.col("student_id"))
      .sortWithinPartitions("student_id", "source_file").write.mode("overwrite")
      .parquet(quarantine_path))
     return snap_path, quarantine_path
 
 
+def write_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
+    """Write the snapshot of the raw exports and its quarantine under ``out_dir``."""
+    raw = read_students(spark, tables_dir)
+    return write_student_tables(current_records(raw), quarantined_records(raw), out_dir)
+
+
 def ingest_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, current record per student, written as a table beside its quarantine."""
     out_dir = work_path(spark, "ingest", _input_tag(tables_dir))
