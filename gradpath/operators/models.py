@@ -2,8 +2,8 @@
 
 Parameters are given in the vocabulary of the training jobs (``C``,
 ``n_estimators``, ``num_leaves`` ...) and translated to MLlib's distributed
-learners.  Parameters a learner cannot honour are returned as ``ignored`` so
-reports can say so instead of silently changing them.
+learners.  Parameters a learner cannot honour as given are returned as ``ignored``, with
+what takes their place, so reports can say so instead of silently changing them.
 """
 
 from __future__ import annotations
@@ -91,6 +91,18 @@ def _min_instances(leaf, split) -> int:
     return max(leaf, math.ceil(split / 2))
 
 
+def _adapted(p: dict) -> dict:
+    """Tree parameters that MLlib can't honour as given, and what takes their place."""
+    found = {}
+    if p.get("num_leaves") is not None:
+        depth = _leaf_depth(p["max_depth"], p["num_leaves"])
+        found["num_leaves"] = f"{p['num_leaves']} (trees of depth {depth} at most)"
+    leaf = _min_instances(p.get("min_samples_leaf"), p.get("min_samples_split"))
+    if leaf > int(p.get("min_samples_leaf") or 1):
+        found["min_samples_split"] = f"{p['min_samples_split']} (at least {leaf} rows in a leaf)"
+    return found
+
+
 def placement_learner(name: str, params: dict, n_rows: int, label: str = "label",
                       features: str = "features", weight: str = "weight") -> LearnerSpec:
     """A placement classifier by name; unknown names raise ValueError."""
@@ -101,7 +113,7 @@ def placement_learner(name: str, params: dict, n_rows: int, label: str = "label"
     common = {"labelCol": label, "featuresCol": features}
     if weighted:
         common["weightCol"] = weight
-    ignored = {}
+    ignored = _adapted(p)
     if name == "logistic_regression":
         penalty = p.get("penalty", "l2")
         if penalty not in ("l1", "l2"):
@@ -138,7 +150,7 @@ def salary_learner(name: str, params: dict, label: str = "label_log",
         raise ValueError(f"Unknown regression model: {name!r}")
     p = {**SALARY_DEFAULTS[name], **params}
     common = {"labelCol": label, "featuresCol": features}
-    ignored = {}
+    ignored = _adapted(p)
     if name == "random_forest":
         est = RandomForestRegressor(
             numTrees=int(p["n_estimators"]), maxDepth=_depth(p["max_depth"]),

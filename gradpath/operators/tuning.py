@@ -18,12 +18,12 @@ import itertools
 import json
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,6 +148,10 @@ def trial_points(space: dict[str, tuple], n_trials: int, seed: int) -> list[dict
             for t in range(n_trials)]
 
 
+def params_json(params: dict) -> str:
+    return json.dumps(params)
+
+
 @dataclass
 class Scored:
     index: int
@@ -179,23 +183,43 @@ def _in_order(candidates: list[dict], n_folds: int, tasks: list, run: Callable,
     return results
 
 
+def fit_key(estimator: Estimator, *without: str) -> tuple:
+    """What decides the fit of ``estimator``: all its parameters but those named in ``without``.
+
+    Different search parameters can come to the same learner, as when several
+    leaf limits allow the same depth.
+    """
+    return tuple(sorted((p.name, str(v)) for p, v in estimator.extractParamMap().items() if p.name not in without))
+
+
+def _grouped(candidates: list[dict], key: Callable[[dict], Hashable]) -> list[list[int]]:
+    """Indices of the candidates with equal keys, by first appearance."""
+    groups: dict[Hashable, list[int]] = {}
+    for i, params in enumerate(candidates):
+        groups.setdefault(key(params), []).append(i)
+    return list(groups.values())
+
+
 def evaluate_candidates(candidates: list[dict], folds: list[Fold],
-                        fit_score: Callable[[dict, Fold], float], parallelism: int) -> list[Scored]:
+                        fit_score: Callable[[dict, Fold], float], parallelism: int,
+                        same_fit: Callable[[dict], Hashable] = params_json) -> list[Scored]:
     """Cross-validate every candidate; results keep the candidates' order.
 
     Every (candidate, fold) fit is its own task in the pool, so even a search
-    with few candidates keeps ``parallelism`` fits in flight.  A failed fit
-    scores NaN, which makes its candidate's mean NULL.
+    with few candidates keeps ``parallelism`` fits in flight.  Candidates with
+    equal ``same_fit`` keys are fitted once and share their scores.  A failed
+    fit scores NaN, which makes its candidate's mean NULL.
     """
 
     def run(item):
-        i, f = item
+        members, f = item
         try:
-            return [(i, f, float(fit_score(candidates[i], folds[f])))]
+            score = float(fit_score(candidates[members[0]], folds[f]))
         except Exception:
-            return [(i, f, _failed(candidates[i], f))]
+            score = _failed(candidates[members[0]], f)
+        return [(i, f, score) for i in members]
 
-    tasks = [(i, f) for i in range(len(candidates)) for f in range(len(folds))]
+    tasks = [(members, f) for members in _grouped(candidates, same_fit) for f in range(len(folds))]
     return _in_order(candidates, len(folds), tasks, run, parallelism)
 
 
@@ -211,10 +235,7 @@ def evaluate_boosted_prefixes(candidates: list[dict], folds: list[Fold],
     ``evaluateEachIteration`` (squared error) at its own count: negated RMSE,
     identical to fitting it on its own.
     """
-    groups: dict[str, list[int]] = {}
-    for i, params in enumerate(candidates):
-        key = json.dumps({k: v for k, v in params.items() if k != rounds_key}, sort_keys=True)
-        groups.setdefault(key, []).append(i)
+    groups = _grouped(candidates, lambda params: fit_key(make_estimator(params), "maxIter"))
 
     def run(item):
         members, f = item
@@ -228,7 +249,7 @@ def evaluate_boosted_prefixes(candidates: list[dict], folds: list[Fold],
             score = _failed(candidates[longest], f)
             return [(i, f, score) for i in members]
 
-    tasks = [(members, f) for members in groups.values() for f in range(len(folds))]
+    tasks = [(members, f) for members in groups for f in range(len(folds))]
     return _in_order(candidates, len(folds), tasks, run, parallelism)
 
 
@@ -280,7 +301,3 @@ def best_of(results: list[Scored]) -> Scored | None:
         if best is None or r.mean > best.mean:
             best = r
     return best
-
-
-def params_json(params: dict) -> str:
-    return json.dumps(params)

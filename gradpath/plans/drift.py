@@ -15,10 +15,11 @@ def request_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance of each month's request values from the student snapshot, field by field.
 
     0 means the same distribution, 1 no overlap, null no values on one side.
-    Requests without a submission time belong to no month.
+    Months are those of UTC.  Requests without a submission time belong to none.
     """
+    submitted = F.to_utc_timestamp("submitted_at", F.current_timezone())
     requests = conform_requests(spark, tables_dir).filter("parsed and submitted_at is not null").select(
-        F.trunc("submitted_at", "month").alias("month"), *INPUT_COLUMNS)
+        F.trunc(submitted, "month").alias("month"), *INPUT_COLUMNS)
     students = snapshot(spark, tables_dir).select(*INPUT_COLUMNS)
     distances = numeric_distance(requests, students, "month", NUMERIC_COLUMNS).unionByName(
         text_distance(requests, students, "month", CATEGORICAL_COLUMNS))

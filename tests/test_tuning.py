@@ -1,4 +1,4 @@
-"""Failed fits in a hyper-parameter search."""
+"""Failed, shared and adapted fits in a hyper-parameter search."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 import pytest
 
 from gradpath.operators import tuning
+from gradpath.operators.models import placement_learner, salary_learner
 
 
 def _fit(params, fold):
@@ -26,3 +27,26 @@ def test_a_failed_candidate_is_logged_and_cannot_win(caplog):
 def test_a_search_without_any_score_fails():
     with pytest.raises(RuntimeError, match="All 2 candidates failed"):
         tuning.evaluate_candidates([{"depth": 9}, {"depth": 3}], [2, 3], _fit, 2)
+
+
+def test_equal_learners_are_fitted_once(spark):
+    """Splits of five rows need three in a leaf, whatever smaller leaf is asked for."""
+    def key(params):
+        return tuning.fit_key(salary_learner("random_forest", params).estimator)
+
+    fits = []
+
+    def fit(params, fold):
+        fits.append((params["min_samples_leaf"], fold))
+        return params["min_samples_leaf"]
+
+    grid = tuning.grid_points({"min_samples_split": [5], "min_samples_leaf": [1, 2, 4]})
+    results = tuning.evaluate_candidates(grid, [1, 2], fit, 2, same_fit=key)
+    assert [r.mean for r in results] == [1, 1, 4] and sorted(fits) == [(1, 1), (1, 2), (4, 1), (4, 2)]
+
+
+def test_changed_parameters_are_reported(spark):
+    ignored = salary_learner("lightgbm", {"num_leaves": 31}).ignored
+    assert ignored == {"num_leaves": "31 (trees of depth 4 at most)"}
+    assert set(salary_learner("random_forest", {"min_samples_split": 5}).ignored) == {"min_samples_split"}
+    assert placement_learner("random_forest", {}, n_rows=1).ignored == {}
