@@ -204,3 +204,29 @@ def salary_holdout_metrics(model, test: DataFrame) -> dict:
     )
     row = M.regression_metrics(preds, ["g"]).first()
     return {"MAE": row["mae"], "MSE": row["mse"], "RMSE": row["rmse"], "R2": row["r2"]}
+
+
+def _f1_at(cutoff) -> F.Column:
+    """F1 of class 1 when it is predicted for scores of at least ``cutoff``; null without rows."""
+    chosen, placed = F.col("score") >= cutoff, F.col("label") == 1
+    hits, relevant = F.count_if(chosen & placed), F.count_if(chosen) + F.count_if(placed)
+    return F.when(F.count("score") > 0, F.coalesce(F.try_divide(2.0 * hits, relevant), F.lit(0.0)))
+
+
+def best_threshold_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score cut-off with the greatest cross-validated F1 of every run, and its F1 on the holdout.
+
+    The holdout plays no part in the choice.  Of equally good cut-offs the
+    greatest is taken.  Runs without scores outside the holdout are left out.
+    """
+    scored = class_predictions(spark, tables_dir).where("score is not null and not isnan(score)")
+    ladder = M.score_ladder(scored.where("fold > 0"), RUN)
+    placed = ladder.groupBy(*RUN).agg(F.sum("pos").alias("placed"))
+    hits = F.col("pos_above") + F.col("pos")
+    chosen = hits + F.col("neg_above") + F.col("neg")
+    best = ladder.join(placed, RUN).groupBy(*RUN).agg(F.max(F.struct(
+        (2.0 * hits / (chosen + F.col("placed"))).alias("f1"), F.col("score").alias("threshold"))).alias("best"))
+    best = best.select("run_id", "best.threshold", F.col("best.f1").alias("cv_f1"))
+    holdout = scored.where("fold = 0").join(best, RUN).groupBy(*RUN).agg(
+        _f1_at(F.col("threshold")).alias("holdout_f1"), _f1_at(F.lit(0.5)).alias("holdout_f1_default"))
+    return best.join(holdout, RUN, "left")

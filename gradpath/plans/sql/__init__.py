@@ -22,6 +22,9 @@ JOB_SQL = {
     "student_history": "student_version_periods",
     "request_drift_by_month": "request_value_drift",
     "rerank_on_corrected_labels": "ranks_on_current_labels",
+    "best_threshold_by_run": "best_score_cutoffs",
+    "errors_by_gender": "holdout_rates_by_gender",
+    "live_models_by_request": "models_live_at_arrival",
     "column_kinds": "student_column_kinds",
     "decode_labels": "placement_code_counts",
     "engineered_features": "engineered_training_features",
