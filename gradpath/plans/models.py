@@ -5,6 +5,8 @@ Also the feature-vector jobs that show exactly what the learners see.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +121,33 @@ def boosted_salary_leafwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _salary_test_predictions(spark, tables_dir, "lightgbm")
 
 
+MIN_PLACEMENT_AUC = 0.85
+
+
+def learned_model_laws(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every learner has learned: one row for each single-model job, measured on its test rows.
+
+    Classifiers need a ROC AUC of ``MIN_PLACEMENT_AUC``; regressors must beat the
+    log error of the training rows' mean.
+    """
+    classifiers = [logistic_regression_placement, random_forest_placement, boosted_trees_placement]
+    regressors = [random_forest_salary, boosted_salary_depthwise, boosted_salary_leafwise]
+    named = lambda jobs: [job(spark, tables_dir).withColumn("learner", F.lit(job.__name__)) for job in jobs]
+    placed = reduce(DataFrame.union, named(classifiers))
+    salaries = reduce(DataFrame.union, named(regressors))
+    mean = salary_rows(spark, tables_dir).where("split = 'train'").agg(F.avg("label_log").alias("mean"))
+    rmse = lambda predicted: F.sqrt(F.avg(F.pow(F.col("label_log") - predicted, 2)))
+    measured = M.curve_metrics(placed, ["learner"], score="probability_placed").join(
+        placed.groupBy("learner").agg(F.count("*").alias("rows")), "learner").select(
+        "learner", "rows", F.col("roc_auc").alias("value"), F.lit(MIN_PLACEMENT_AUC).alias("bound"),
+    ).union(salaries.crossJoin(F.broadcast(mean)).groupBy("learner").agg(  # one row of the mean
+        F.count("*").alias("rows"), rmse(F.col("prediction_log")).alias("value"), rmse(F.col("mean")).alias("bound")))
+    learners = [(job.__name__, metric) for jobs, metric in ((classifiers, "roc_auc"), (regressors, "rmse_log")) for job in jobs]
+    holds = F.when(F.col("metric") == "roc_auc", F.col("value") >= F.col("bound")).otherwise(F.col("value") < F.col("bound"))
+    return spark.createDataFrame(learners, "learner string, metric string").join(measured, "learner", "left").select(
+        "learner", "metric", F.coalesce("rows", F.lit(0)).alias("rows"), "value", "bound", holds.alias("holds"))
+
+
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13 numeric inputs standardised with snapshot means and population deviations."""
     snap = snapshot(spark, tables_dir)

@@ -47,3 +47,11 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def fresh_tables(sf0001, tmp_path) -> str:
+    """The tables in a folder for which nothing has been trained yet."""
+    for name in ("students", "score_requests"):
+        os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    return str(tmp_path)
