@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template tokens are hash-joined with those of the benchmark.  Where
 neighbouring windows match, each value that a placeholder hides in the question
 must stand for one value in the document, else the match is a coincidence.
-Everything is a DataFrame expression.
+Items that are too short for a window, or hold little but numbers, are searched
+for word for word.  Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -46,9 +47,14 @@ def _template(tokens: Column) -> Column:
     return F.regexp_replace(numbers, rf"0 (?<=(?<!\S)0 )(?:{_UNITS})(?=\s)", f"{NUMBER} {UNIT}")
 
 
+def _every(size: int, tokens: str) -> Column:
+    """All stretches of ``size`` tokens."""
+    return F.regexp_extract_all(tokens, F.lit(rf"(?=((?:\S++ ){{{size}}}))\S++ "), 1)
+
+
 def _windows(rows: DataFrame, size: int) -> DataFrame:
     """``rows`` (with text) by template window: ``at``, ``template`` and the text's ``tokens``."""
-    every = F.regexp_extract_all("whole", F.lit(rf"(?=((?:\S++ ){{{size}}}))\S++ "), 1)
+    every = _every(size, "whole")
     return (
         rows.withColumn("tokens", _tokens(F.coalesce(F.col("text").cast("string"), F.lit("")))).drop("text")
         .withColumn("whole", _template(F.col("tokens")))
@@ -61,17 +67,48 @@ def _values(tokens: Column, at: Column, size: int) -> Column:
     return F.slice(F.split(plain, " "), at + 1, size)
 
 
+def _plain(text: Column) -> Column:
+    """The text's lower-cased tokens, each followed by one space."""
+    tokens = F.translate(F.lower(_tokens(F.coalesce(text.cast("string"), F.lit("")))), _NAME_MARK, "")
+    return F.concat(F.rtrim(tokens), F.lit(" "))
+
+
+def _literal_leaks(documents: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """(doc_id, item_id, n_windows): documents that hold all of an item's tokens in a row, as they are.
+
+    ``items`` has (item_id, tokens).  Documents are searched once for each window
+    length, which is ``size`` or the length of a shorter item.
+    """
+    items = items.withColumn("window", F.least(F.lit(size), F.size(F.split("tokens", " ")) - 1))
+    leaks = None
+    for (window,) in items.select("window").distinct().collect():  # no more than ``size`` numbers
+        asked = items.where(F.col("window") == window).select(
+            "item_id", F.posexplode(_every(window, "tokens")).alias("item_at", "words"))
+        lengths = asked.groupBy("item_id").agg(F.max("item_at").alias("last"))
+        texts = documents.select("doc_id", F.posexplode(_every(window, "plain")).alias("at", "words"))
+        found = (
+            texts.join(asked, "words").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+            .agg(F.countDistinct("item_at").alias("n_windows")).join(lengths, "item_id")
+            .where("n_windows > last").groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"))
+        )
+        leaks = found if leaks is None else leaks.union(found)
+    return leaks
+
+
 def find_benchmark_leaks(
     documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_TOKENS, min_windows: int = MIN_WINDOWS
 ) -> DataFrame:
     """(doc_id, item_id, n_windows): documents that hold a benchmark item or a variant of it.
 
-    A match needs ``min_windows`` neighbouring windows, or all of a shorter item,
-    with consistent slot values.  Items of fewer than ``size`` tokens, null
-    texts and rows without a doc_id or item_id match nothing.  Rows that share
+    A match needs ``min_windows`` windows at the same distance from the item's, or
+    all of a shorter item, with consistent slot values.  Items without a window of
+    ``MIN_LITERALS`` plain tokens match where all their tokens stand in a row.
+    Items of fewer than ``MIN_LITERALS`` tokens, null texts and rows without a
+    doc_id or item_id match nothing.  Rows that share
     an id count as one document or item.  Other columns are ignored.
     """
-    questions = _windows(benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null"), size)
+    asked = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
+    questions = _windows(asked, size)
     slots = F.filter(F.split("template", " "), lambda t: t.isin(NUMBER, UNIT, NAME))
     questions = stored(
         questions.where(F.size(slots) <= size - MIN_LITERALS)
@@ -100,11 +137,18 @@ def find_benchmark_leaks(
         .where("conflict").select(*place).distinct()
     )
     runs = matches.groupBy(*place).agg(F.countDistinct("item_at").alias("n_windows"))
-    return (
+    leaks = (
         runs.join(conflicts, place, "left_anti").join(lengths, "item_id")
         .where(F.col("n_windows") >= F.least(F.lit(min_windows), F.col("item_windows")))
         .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"))
     )
+    literal = stored(
+        asked.select("item_id", _plain(F.col("text")).alias("tokens")).distinct()
+        .where(F.size(F.split("tokens", " ")) > MIN_LITERALS).join(lengths, "item_id", "left_anti"))
+    if literal.isEmpty():
+        return leaks
+    texts = documents.select(F.col("doc_id").cast("long"), _plain(F.col("text")).alias("plain")).where("doc_id is not null")
+    return leaks.union(_literal_leaks(texts, literal, size))
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|title|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"|<(script|style|noscript|template|svg|textarea|select|title|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>"
+    r"|</?[a-zA-Z][^<>]*+(?=<)",  # a tag that ends before its >
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_UNFINISHED = re.compile(r"</?[a-zA-Z]")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LABEL = re.compile(r'\bdata-main="([01])"')
 
@@ -66,10 +69,12 @@ class Node:
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """(nodes, runs): the page's block elements in order, and its text runs with their nodes.
 
-    Unclosed and stray tags are mended as browsers do in the common cases.
+    Unclosed and stray tags are mended as browsers do in the common cases.  The
+    time is in proportion to the page's length, also for broken pages.
     """
     nodes, runs = [Node("body", -1, 0)], []
     stack, links, pending, at = [0], 0, [], 0
+    opened = Counter()  # tags on the stack
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
@@ -94,13 +99,14 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         elif tag in BLOCKS and tag != "body":
             flush()
             if token[2]:
-                for place in range(len(stack) - 1, 0, -1):
-                    if nodes[stack[place]].tag == tag:
-                        del stack[place:]
+                while opened[tag]:
+                    closed = nodes[stack.pop()].tag
+                    opened[closed] -= 1
+                    if closed == tag:
                         break
                 continue
             if len(stack) > 1 and tag in _CLOSED_BY.get(nodes[stack[-1]].tag, ()):
-                stack.pop()
+                opened[nodes[stack.pop()].tag] -= 1
             node = Node(tag, stack[-1], len(stack))
             for value in _NAMES.finditer(token[4]):
                 names = {x.lower() for x in _PART.findall(value[1] or value[2] or value[3] or "")}
@@ -112,9 +118,14 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             nodes.append(node)
             if tag not in _VOID:
                 stack.append(len(nodes) - 1)
+                opened[tag] += 1
+        elif tag == "body":
+            label = LABEL.search(token[4])
+            nodes[0].label = int(label[1]) if label else nodes[0].label
         elif tag not in _VOID:
             nodes[stack[-1]].tags += 1
-    pending.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[at:]))
+    unfinished = _UNFINISHED.search(page, max(at, page.rfind(">") + 1))
+    pending.append(page[at : unfinished.start()] if unfinished else page[at:])
     flush()
     return nodes, runs
 

@@ -2,7 +2,8 @@
 
 Real pages carry no labels.  The layouts combine what sites have in common:
 menus, banners, notices, adverts, side columns, forms, reader comments and
-footers around an article, under telling names or none at all.  Their words
+footers around an article, under telling names or none at all.  Some pages hold
+nothing but their text.  Their words
 are random syllables, as the extractor looks at structure only.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import random
 
+BARE_SHARE = 0.15  # of the pages have no furniture around their text
 _SYLLABLES = "ba de ki lo mu na pe ri so tu va ze".split()
 
 # Ways to mark each kind of furniture: opening tag and closing tag.
@@ -80,8 +82,21 @@ class _Writer:
             parts.append(self.furniture("comments"))
         return self.inside(r.choice(_MAIN), "".join(parts), 1)
 
+    def bare_page(self) -> str:
+        """Main text and nothing else: an article, a few paragraphs or plain text."""
+        r, kind = self.random, self.random.random()
+        if kind < 0.4:
+            return f'<body data-main="1">{self.article()}</body>'
+        if kind < 0.8:
+            parts = [self.inside("p", self.words(1, r.choice([4, 12, 60]))) for _ in range(r.choice([1, 1, 2, 4]))]
+            text = "".join(parts)
+            return f'<body data-main="1">{self.inside(r.choice(_MAIN), text) if r.random() < 0.5 else text}</body>'
+        return f'<body data-main="1">{self.words(1, r.choice([4, 12, 60]))}</body>'
+
     def page(self) -> str:
         r = self.random
+        if r.random() < BARE_SHARE:
+            return self.bare_page()
         some = lambda kinds, share: "".join(self.furniture(kind) for kind in kinds if r.random() < share)
         middle = some(["side"], 0.3) + self.article() + some(["comments", "side", "form"], 0.3)
         for _ in range(r.randint(0, 2)):

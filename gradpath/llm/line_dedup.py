@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradpath.llm import textbytes as tb
-from gradpath.llm.documents import read_table
+from gradpath.llm.documents import read_table, with_others_apart
 from gradpath.llm.repeats import keys_seen_twice, may_repeat
 from gradpath.llm.scratch import stored
 
@@ -53,8 +53,14 @@ def deduplicate_lines(
     documents stay only in the largest doc_id that holds them, there on every
     line.  A null text counts as one empty line and becomes empty.  Rows that
     share a doc_id count as one document.  Rows without a doc_id stay as they
-    are and count for nothing.  Other columns are kept.
+    are and count for nothing.  Other columns are kept, except that the two new
+    ones replace columns of their names.
     """
+    return with_others_apart(
+        documents, ("doc_id", "text"), lambda rows: _deduplicated(rows, min_chars, min_documents), ("n_lines", "n_dropped"))
+
+
+def _deduplicated(documents: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     ids = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

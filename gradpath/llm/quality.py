@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gradpath.llm import textbytes as tb
-from gradpath.llm.documents import read_table
+from gradpath.llm.documents import read_table, with_others_apart
 from gradpath.llm.repeats import keys_seen_twice, may_repeat
 from gradpath.llm.scratch import stored
 
@@ -108,14 +108,20 @@ def judge_documents(
 ) -> DataFrame:
     """``documents`` without furniture lines, their measures, ``base_failed``, ``furniture_words`` and ``kept``.
 
-    Needs doc_id, text and source; other columns are kept.  The measures are
-    those of the whole text.  A line, compared by its lower-cased words, is
+    Needs doc_id, text and source; other columns are kept, except that the new
+    ones replace columns of their names.  The measures are those of the whole text.  A line, compared by its lower-cased words, is
     furniture if at least ``line_limit`` documents of the source hold it; exact
     copies of a text count once.  A null or empty text has no words and fails.
     A null source counts as an empty one.  Each row is judged by itself, also if
     its doc_id is repeated.  Rows without a doc_id count for nothing, keep their
     lines and are judged by the base rules alone.
     """
+    return with_others_apart(
+        documents, ("doc_id", "text", "source"), lambda rows: _judged(rows, line_limit, min_left_percent),
+        (*_MEASURES, "base_failed", "kept"))
+
+
+def _judged(documents: DataFrame, line_limit: int, min_left_percent: int) -> DataFrame:
     rows = documents.withColumns({
         "doc_id": F.col("doc_id").cast("long"), "source": F.col("source").cast("string"),
         "text": F.col("text").cast("string")})

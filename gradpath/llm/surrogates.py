@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradpath.llm.documents import read_table
+from gradpath.llm.documents import read_table, with_others_apart
 from gradpath.llm.scratch import stored
 
 # Each kind's pattern; the first that matches at a place wins.
@@ -161,8 +161,13 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     ``key`` is secret: it fixes the surrogates, and without it they can't be
     matched with their originals.  A null text stays null and has no entities.
-    Repeated rows change alike.  Other columns are kept.
+    Repeated rows change alike.  Other columns are kept, except that the new one
+    replaces a column of its name.
     """
+    return with_others_apart(documents, ("text",), lambda rows: _replaced(rows, key), ("n_entities",))
+
+
+def _replaced(documents: DataFrame, key: str) -> DataFrame:
     secret, names = F.lit(key), documents.columns
     text = F.col("text").cast("string")
     rows = documents.withColumn("text", text)

@@ -123,7 +123,6 @@ def _tokenizer(path: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)

@@ -6,10 +6,12 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from gradpath.llm import bpe, decontamination, dom, jaccard_join, layouts, line_dedup, main_text
 from gradpath.llm import passages, quality, substrings, surrogates, token_files
@@ -92,6 +94,30 @@ def test_token_files_hold_documents_in_order(spark, documents, tmp_path):
             assert row.token_ids == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids + [2]
 
 
+def test_end_of_text_in_a_text_is_one_token(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y z<|endoftext|>", "two  spaces <|endoftext|>  w", "<| endoftext|>"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_token_files(documents, path, str(tmp_path / "ids"))
+    found = {row.doc_id: row.token_ids for row in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()}
+    tokenizer = Tokenizer.from_file(path)
+    assert found == {k: tokenizer.encode(text, add_special_tokens=False).ids + [2] for k, text in enumerate(texts)}
+
+
+def test_columns_named_like_an_operators_own(spark, documents):
+    own = ["n_lines", "n_words", "kept", "n_entities", "_mark", "_length", "_dropped_lines", "_furniture"]
+    rows = documents.withColumns({name: F.lit("mine") for name in own})
+    for operator, new in ((line_dedup.deduplicate_lines, {"n_lines"}), (quality.judge_documents, {"n_words", "kept"}),
+                          (lambda rows: surrogates.replace_personal_data(rows, "key"), {"n_entities"})):
+        result = operator(rows)
+        assert len(set(result.columns)) == len(result.columns)
+        kept = result.select(*(F.count_if(F.col(name) == "mine").alias(name) for name in own if name not in new)).first()
+        assert set(kept) == {len(_texts())}
+        assert not new & {name for name, kind in result.dtypes if kind == "string"}
+
+
 def test_line_dedup_keeps_the_largest_document(documents):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\v\f\r"))
     texts, holders = _known(), collections.defaultdict(set)
@@ -219,6 +245,16 @@ def test_decontamination_checks_slots(spark):
     assert {(row.doc_id, row.item_id) for row in found} == {(0, 1), (1, 1)}
 
 
+def test_short_and_number_heavy_items_are_found_word_for_word(spark):
+    items = ["What is the capital of France?", "Add 12 and 7 and 30 and 4 and 9 and 11", "Too short", "Which year was it then"]
+    texts = ["He asked: what is the capital of France, and left.", "Now add 12 and 7 and 30 and 4 and 9 and 11.",
+             "Add 12 and 7 and 30 and 4 and 9 and 12", "What is the capital of Spain? Too short.", "Which year was it", None]
+    found = decontamination.find_benchmark_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(0, 0), (1, 1)}
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # All personal data here is made up for the test.
     texts = ["Call Frau Anna Weber: +1 (017) 555-0113, a.weber@mail.example.org.", "Dr. Weber, +1 017 555 0113 or 10.20.30.40",
@@ -244,6 +280,23 @@ def test_main_text_on_layouts_not_trained_on(spark):
     assert main_text.extract_main_text(pages, model).count() == 4
 
 
+def test_pages_without_furniture_keep_their_text(spark):
+    model = main_text.fit_main_text_model(spark)
+    pages = {"<article><p>Hello world</p></article>": "Hello world", "<p>One short line.</p>": "One short line.",
+             "Plain text &amp; no tags": "Plain text & no tags",
+             "<nav><ul><li><a href='/'>Home</a></li><li><a href='/a'>About</a></li></ul></nav>"
+             "<article><h1>Title</h1><p>Some words of the article.</p></article><footer>Imprint</footer>":
+             "Title Some words of the article."}
+    assert {page: main_text.page_text(model, page) for page in pages} == pages
+
+
+@pytest.mark.parametrize("part", ["<script ", '<a href="', "<!", "<p><b '", "<div></p>", '<a "<a" ', "</script ", "&#"])
+def test_broken_pages_are_parsed_in_linear_time(part):
+    started = time.perf_counter()
+    dom.parse(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - started < 10  # a quadratic search takes many minutes
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (
