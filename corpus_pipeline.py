@@ -8,12 +8,14 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradpath.llm.bpe import default_rank_file, encode_and_decode
 from gradpath.llm.decontamination import find_benchmark_leaks
-from gradpath.llm.documents import read_table
+from gradpath.llm.documents import read_table, with_others_apart
 from gradpath.llm.jaccard_join import near_duplicates
 from gradpath.llm.line_dedup import deduplicate_lines
 from gradpath.llm.quality import judge_documents
@@ -28,16 +30,23 @@ def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.join(stored(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(documents.columns)
 
 
+def _rewritten(documents: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts of ``rewrite(documents)`` with the columns of ``documents`` and an ``n_chars`` that fits."""
+    kept = with_others_apart(
+        documents, ("doc_id", "text", "source"), lambda rows: rewrite(rows).select(rows.columns))
+    if "n_chars" not in documents.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+
+
 def quality_rules(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Removes furniture lines, rejected documents, and rows without a doc_id, which later stages can't place."""
-    kept = judge_documents(documents.where("doc_id is not null")).where("kept")
-    return kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(documents.columns)
+    return _rewritten(documents.where("doc_id is not null"), lambda rows: judge_documents(rows).where("kept"))
 
 
 def line_dedup(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Removes lines that several documents share from all but one of them."""
-    kept = deduplicate_lines(documents)
-    return kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(documents.columns)
+    return _rewritten(documents, deduplicate_lines)
 
 
 def near_duplicate_join(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
