@@ -269,6 +269,37 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.sub(r"\D", "", match[3]) == re.sub(r"\D", "", other[2]) != "10175550113"
 
 
+def test_surrogates_follow_a_person_through_a_text(spark):
+    # All personal data here is made up for the test.
+    texts = [
+        "Dr Anna Weber left. Weber said Anna Weber was here, and WEBER signed Weber's note.",
+        "John Smith met Frau Lena von Hagen-Roth. Smith left; Lena stayed.",
+        "Call 555-123-4567 or 555.123.4567 from 2001:db8::1 or fe80:0:0:0:1:2:3:4.",
+        "version 1.2.3.4, 1.2.3.400, order 1234567812345678, at 12:30:45, abc::def, Weber",
+        "card 4111 1111 1111 1111, again 4111111111111111",
+        "Господин Иван Петров. Петров ушёл.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row for row in surrogates.replace_personal_data(rows, "key").collect()}
+    assert [found[k].n_entities for k in range(6)] == [5, 4, 4, 0, 2, 2]
+    given, family = re.match(r"Dr (\w+) (\w+) left", found[0].text).groups()
+    assert given != "Anna" and family != "Weber" and given[-1] == "a"
+    assert found[0].text == (
+        texts[0].replace("Anna", given).replace("Weber", family).replace("WEBER", family.upper()))
+    match = re.fullmatch(r"(\w+) (\w+) met Frau (\w+) von (\w+)-(\w+)\. (\w+) left; (\w+) stayed\.", found[1].text)
+    assert match[2] == match[6] and match[3] == match[7]
+    assert not set(match.groups()) & {"John", "Smith", "Lena", "Hagen", "Roth"}
+    match = re.fullmatch(r"Call (\d{3})-(\d{3})-(\d{4}) or (\d{3})\.(\d{3})\.(\d{4}) from "
+                         r"[\da-f]{4}:[\da-f]{3}::[\da-f] or [\da-f]{4}(?::[\da-f]){7}\.", found[2].text)
+    assert match.groups()[:3] == match.groups()[3:] != ("555", "123", "4567")
+    assert found[3].text == texts[3]
+    numbers = re.fullmatch(r"card ([\d ]{19}), again (\d{16})", found[4].text)
+    assert numbers[1].replace(" ", "") == numbers[2] != "4111111111111111"
+    assert re.fullmatch(r"Господин [а-яА-Я]+ ([а-яА-Я]+)\. \1 ушёл\.", found[5].text) and "Петров" not in found[5].text
+    with pytest.raises(ValueError):
+        surrogates.replace_personal_data(rows, "")
+
+
 def test_main_text_on_layouts_not_trained_on(spark):
     model = main_text.fit_main_text_model(spark, pages=300)
     exact = 0
