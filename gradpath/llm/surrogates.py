@@ -125,11 +125,15 @@ def _draw(stream: Column, at: Column, choices: list[str]) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), digit % len(choices) + 1)
 
 
-def _same_format(text: Column, stream: Column, hex_only: bool | Column = False) -> Column:
-    """Letters for letters of their case and script, digits for digits, the rest as it is."""
+def _same_format(text: Column, stream: Column, hex_only: bool | Column = False, separated: bool | Column = False) -> Column:
+    """Letters for letters of their case and script, digits for digits, the rest as it is.
+
+    Where ``separated``, separators don't shift the digits, so that every way to write a number gets the same ones.
+    """
+    before = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
 
     def character(c: Column, i: Column) -> Column:
-        at = i % 128 + 1
+        at = (i if separated is False else F.when(separated, before(i)).otherwise(i)) % 128 + 1
         drawn = c
         for pattern, letters in reversed(_LETTERS):
             drawn = F.when(c.rlike(f"^{pattern}$"), _draw(stream, at, list(letters))).otherwise(drawn)
@@ -157,26 +161,25 @@ def _name(canonical: Column, form: Column, stream: Column, attempt: Column) -> C
         .otherwise(_same_format(canonical, stream)))
 
 
-def _surrogate(kind: Column, canonical: Column, form: Column, found: Column, key: Column, attempt: Column) -> Column:
-    seed = F.concat_ws("|", key, kind, canonical, attempt)
-    stream = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("|")), 256))
+def _with_stream(entities: DataFrame, key: Column) -> DataFrame:
+    """``entities`` with the column ``stream``: hex digits that decide everything about a surrogate."""
+    seed = F.concat_ws("|", key, "kind", "canonical", "attempt")
+    return entities.withColumn("stream", F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("|")), 256)))
+
+
+def _surrogate(found: Column) -> Column:
+    """What replaces ``found``, a way to write the entity of the row."""
+    kind, stream = F.col("kind"), F.col("stream")
     octet = lambda k: (F.conv(F.substring(stream, 2 * k + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     user = F.substring_index(found, "@", 1)
     host = F.concat(_same_format(F.lit("mail00"), F.reverse(stream)), F.lit(".example."),
                     _draw(F.reverse(stream), F.lit(9), ["com", "net", "org", "com"]))
-    # Separators don't shift the digits, so that every way to write a number gets the same ones.
-    symbols = F.regexp_replace(found, r"[^\p{L}\p{N}]", "")
-    drawn = _same_format(symbols, stream, kind.isin("token", "ip6"))
-    place = lambda i: F.length(F.regexp_replace(F.substring(found, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
-    written = F.array_join(F.transform(
-        F.split(found, ""),
-        lambda c, i: F.when(c.rlike(r"^[\p{L}\p{N}]$"), F.substring(drawn, place(i) + 1, F.lit(1))).otherwise(c)), "")
-    name = _name(canonical, form, stream, attempt)
+    name = _name(F.col("canonical"), F.col("form"), stream, F.col("attempt"))
     return (
         F.when(kind == "email", F.concat(_same_format(user, stream), F.lit("@"), host))
         .when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
         .when(kind == "name", F.when(found == F.upper(found), F.upper(name)).otherwise(name))
-        .otherwise(written)
+        .otherwise(_same_format(found, stream, kind.isin("token", "ip6"), kind.isin("phone", "ssn", "card", "iban")))
     )
 
 
@@ -185,9 +188,10 @@ def _distinct_draws(entities: DataFrame, key: Column) -> DataFrame:
     tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = entities.withColumn("attempt", F.lit(0))
     while True:
-        # The rows are small, but drawing costs time: a fixed number of tasks shares it.
-        drawn = stored(drawn.repartition(tasks, "kind", "canonical").withColumn("taken", _canonical(F.col("kind"), _surrogate(
-            F.col("kind"), F.col("canonical"), F.col("form"), F.col("canonical"), key, F.col("attempt")))))
+        # The rows are small, but drawing costs time: a fixed number of tasks shares it.  The key differs from
+        # that of the grouping before it, as Spark would otherwise reuse that one and merge its small partitions.
+        drawn = stored(_with_stream(drawn.repartition(tasks, "canonical"), key).withColumn(
+            "taken", _canonical(F.col("kind"), _surrogate(F.col("canonical")))).drop("stream"))
         first = drawn.groupBy("kind", "taken").agg(F.min("canonical").alias("owner"))
         originals = drawn.select("kind", F.col("canonical").alias("taken"), F.lit(True).alias("real"))
         judged = (
@@ -236,12 +240,9 @@ def _replaced(documents: DataFrame, key: str) -> DataFrame:
     # A name has the form that it has most often.
     draws = _distinct_draws(mentions.groupBy("kind", "canonical").agg(F.mode("form", True).alias("form")), secret)
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    written = stored(
-        mentions.select("kind", "canonical", "found").distinct().join(draws, ["kind", "canonical"])
-        .repartition(tasks, "kind", "found")
-        .select("kind", "found", _surrogate(
-            F.col("kind"), F.col("canonical"), F.col("form"), F.col("found"), secret, F.col("attempt")).alias("surrogate"))
-    )
+    forms = mentions.select("kind", "canonical", "found").distinct().join(draws, ["kind", "canonical"])
+    written = stored(_with_stream(forms.repartition(tasks, "found"), secret).select(
+        "kind", "found", _surrogate(F.col("found")).alias("surrogate")))
     surrogates = (
         mentions.select("_mark", "_length", "kind", "found").distinct().join(written, ["kind", "found"])
         .groupBy("_mark", "_length").agg(
