@@ -6,7 +6,9 @@ import os
 import random
 from urllib.parse import urlparse
 
+import corpus_pipeline
 from gradpath.llm.jaccard_join import near_duplicates
+from gradpath.llm.scratch import discard
 
 
 def _stored_bytes(spark) -> int:
@@ -23,3 +25,15 @@ def test_near_duplicates_keep_no_texts_on_disk(spark):
     found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {row.component_id for row in found} == {0}
     assert _stored_bytes(spark) - before < sum(map(len, texts)) / 10
+
+
+def test_pipeline_keeps_only_the_last_result(spark, tmp_path, monkeypatch):
+    text = "".join(random.Random(4).choices("abcdefgh ", k=500_000))
+    given = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(str(k), lambda spark, documents, folder: documents) for k in range(4)])
+    before = _stored_bytes(spark)
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert _stored_bytes(spark) - before < len(text)
+    discard(spark.read.parquet(str(tmp_path / "documents.parquet")))  # not written by ``stored``
+    assert result.first().text == text == spark.read.parquet(str(tmp_path / "documents.parquet")).first().text
