@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
-from gradpath.operators import tuning
-from gradpath.operators.models import placement_learner, salary_learner
+from gradpath.operators import training, tuning
+from gradpath.operators.models import LearnerSpec, placement_learner, salary_learner
+from gradpath.plans.students import snapshot
 
 
 def _fit(params, fold):
@@ -50,3 +52,18 @@ def test_changed_parameters_are_reported(spark):
     assert ignored == {"num_leaves": "31 (trees of depth 4 at most)"}
     assert set(salary_learner("random_forest", {"min_samples_split": 5}).ignored) == {"min_samples_split"}
     assert placement_learner("random_forest", {}, n_rows=1).ignored == {}
+
+
+@pytest.mark.parametrize("task", ["placement", "salary"])
+def test_small_training_sets_are_one_partition(spark, sf0001, monkeypatch, task):
+    """Every task of every boosting round reports to the driver."""
+    seen = []
+
+    class Counting:
+        def fit(self, vectors):
+            seen.append(vectors.rdd.getNumPartitions())
+
+    monkeypatch.setattr(training, f"{task}_learner", lambda *args, **named: LearnerSpec(Counting()))
+    rows = training.placement_frame(snapshot(spark, sf0001)).withColumn("label_log", F.lit(1.0)).repartition(16)
+    getattr(training, f"fit_{task}")(rows, "lightgbm", "original_features")
+    assert seen == [1]
