@@ -7,9 +7,11 @@ arriving later cannot resurrect a conflicting student, and re-merging a file
 is a no-op, so the result equals the one-shot snapshot whatever the order or
 grouping of files.
 
-Each merged file is committed as a new state version plus a log entry naming
-the file; a restarted job reads the log and continues with the first file
-not yet committed.
+Each merged file is committed with a log entry that names it and the tables
+that make up the state from then on; a restarted job reads the log and continues
+with the first file not yet committed.  Only the last file of a run rewrites the
+whole state: the others add a table of their own newest rows, so a run writes
+each row twice at most, however many files it merges.
 """
 
 from __future__ import annotations
@@ -52,7 +54,8 @@ def current_from_state(state: DataFrame) -> DataFrame:
     return state.join(single, KEY, "left_semi").select(*STUDENT_COLUMNS)
 
 
-# ``content`` is a digest of the file's rows; ``fresh`` marks the first file of a new state.
+# ``content`` is a digest of the file's rows; ``fresh`` marks the first file of a new state;
+# ``state`` has the path of one table in each line.
 LOG_SCHEMA = "seq long, source_file string, content string, fresh boolean, state string"
 
 
@@ -100,31 +103,29 @@ def merge_files(spark: SparkSession, raw: DataFrame, root: str, files: list[str]
     log = MergeLog(spark, root)
     entries = log.entries()
     seq = entries[-1]["seq"] if entries else 0
-    state_path = entries[-1]["state"] if entries else None
+    tables = entries[-1]["state"].split("\n") if entries else []
     contents = file_contents(raw, files)
     done: dict[str, str] = {}
     for entry in entries:
         done = {**({} if entry["fresh"] else done), entry["source_file"]: entry["content"]}
     if any(contents.get(name, content) != content for name, content in done.items()):
-        done, state_path = {}, None
-
-    for source_file in sorted(files):
-        if source_file in done:
-            continue
-        if state_path is None:
-            state = spark.createDataFrame([], STUDENTS_SCHEMA)
-        else:
-            state = spark.read.schema(STUDENTS_SCHEMA).parquet(state_path)
+        done, tables = {}, []
+
+    def stored_rows(paths: list[str]) -> DataFrame:
+        return spark.read.schema(STUDENTS_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STUDENTS_SCHEMA)
+
+    pending = sorted(set(files) - done.keys())
+    for source_file in pending:
+        last, fresh = source_file == pending[-1], not tables
         batch = raw.filter(F.col("source_file") == F.lit(source_file))
-        new_state = merge_batch(state, batch)
+        new_rows = merge_batch(stored_rows(tables if last else []), batch)
         seq += 1
         new_path = os.path.join(root, f"state-{seq:08d}")
-        (new_state.repartition(F.col(KEY)).sortWithinPartitions(KEY)
+        (new_rows.repartition(F.col(KEY)).sortWithinPartitions(KEY)
          .write.mode("overwrite").parquet(new_path))
-        log.commit(seq, source_file, contents.get(source_file, ""), state_path is None, new_path)
-        state_path = new_path
-        done[source_file] = contents.get(source_file, "")
+        tables = [new_path] if last else [*tables, new_path]
+        log.commit(seq, source_file, contents.get(source_file, ""), fresh, "\n".join(tables))
 
-    if state_path is None:
-        return current_from_state(spark.createDataFrame([], STUDENTS_SCHEMA))
-    return current_from_state(spark.read.schema(STUDENTS_SCHEMA).parquet(state_path))
+    state = stored_rows(tables)
+    # A run that stopped halfway and has no file left to merge leaves several tables.
+    return current_from_state(merge_batch(state, stored_rows([])) if len(tables) > 1 else state)

@@ -46,6 +46,20 @@ def test_late_row_does_not_undo_newer_data(spark):
     assert len(out) == 1 and out[0]["placement_status"] == 1
 
 
+def test_a_run_writes_each_row_twice_at_most(spark):
+    """Made-up exports of one student each."""
+    import datetime as dt
+
+    from gradpath.sources.schema import FALLBACK_PROFILE, INPUT_COLUMNS, STUDENTS_SCHEMA
+
+    base = [FALLBACK_PROFILE[c] for c in INPUT_COLUMNS]
+    rows = [(k, *base, 1, 8.0, dt.datetime(2025, 3, 1), f"export_{k}.csv") for k in range(6)]
+    root = tempfile.mkdtemp(prefix="merge-written-")
+    merged = merge_files(spark, spark.createDataFrame(rows, STUDENTS_SCHEMA), root, [row[-1] for row in rows])
+    assert merged.count() == 6
+    assert spark.read.parquet(os.path.join(root, "state-*")).count() <= 12
+
+
 def test_dedupe_stream_equals_batch_and_is_stable_on_restart(spark, sf0001):
     streamed = streams.dedupe_request_stream(spark, sf0001)
     batch = first_deliveries(requests_table(spark, sf0001)).select(*streams.DELIVERY_COLUMNS)
