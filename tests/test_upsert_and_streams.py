@@ -60,6 +60,16 @@ def test_a_run_writes_each_row_twice_at_most(spark):
     assert spark.read.parquet(os.path.join(root, "state-*")).count() <= 12
 
 
+def test_small_files_of_a_stream_share_a_batch(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-small-")
+    rows = requests_table(spark, sf0001)
+    rows.repartition(4).write.parquet(os.path.join(root, "score_requests.parquet"))
+    batches, write = [], streams.write_batch
+    monkeypatch.setattr(streams, "write_batch", lambda df, sink, k: (batches.append(k), write(df, sink, k)))
+    assert streams.dedupe_request_stream(spark, root).count() == rows.select("request_id").distinct().count()
+    assert batches == [0]
+
+
 def test_dedupe_stream_equals_batch_and_is_stable_on_restart(spark, sf0001):
     streamed = streams.dedupe_request_stream(spark, sf0001)
     batch = first_deliveries(requests_table(spark, sf0001)).select(*streams.DELIVERY_COLUMNS)
