@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,12 @@ def request_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     Months are those of UTC.  Requests without a submission time belong to none.
     """
     submitted = F.to_utc_timestamp("submitted_at", F.current_timezone())
-    requests = conform_requests(spark, tables_dir).filter("parsed and submitted_at is not null").select(
+    # Kept, as each of the comparisons below would else parse all payloads and clean all exports anew.
+    conformed = conform_requests(spark, tables_dir).select("parsed", "submitted_at", *INPUT_COLUMNS).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    requests = conformed.filter("parsed and submitted_at is not null").select(
         F.trunc(submitted, "month").alias("month"), *INPUT_COLUMNS)
-    students = snapshot(spark, tables_dir).select(*INPUT_COLUMNS)
+    students = snapshot(spark, tables_dir).select(*INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     distances = numeric_distance(requests, students, "month", NUMERIC_COLUMNS).unionByName(
         text_distance(requests, students, "month", CATEGORICAL_COLUMNS))
     months = requests.groupBy("month").agg(
