@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from gradpath.operators import boosted
+from gradpath.operators import boosted, boosted_rounds
 
 
 @pytest.fixture
@@ -48,6 +48,15 @@ def test_saved_models_and_shorter_fits(spark, rows):
     assert model.evaluateEachIteration(rows)[4] == pytest.approx(error)
 
 
+def test_rows_in_many_tasks_give_the_same_trees(rows, monkeypatch):
+    fit = lambda: boosted.BoostedRegressor(maxIter=7, subsamplingRate=0.7, featureSubsetStrategy="0.5").fit(rows)
+    whole = _values(fit(), rows)
+    for name, value in (("PART_ROWS", 100), ("TASK_ROWS", 300)):
+        monkeypatch.setattr(boosted, name, value)
+    monkeypatch.setattr(boosted_rounds, "FRESH_SCORES", 3)
+    assert _values(fit(), rows) == pytest.approx(whole)
+
+
 @pytest.mark.parametrize("part_rows", [500_000, 100])
 def test_classes_get_probabilities_at_any_size(rows, monkeypatch, part_rows):
     monkeypatch.setattr(boosted, "PART_ROWS", part_rows)
