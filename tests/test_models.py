@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +62,23 @@ def test_saved_models_score_the_same_in_batch_stream_and_after_reload(spark, sf0
     stream = streams.score_request_stream_with(spark, sf0001, cls_path, reg_path)
     assert_same_rows(stream, batch.toPandas())
     assert batch.filter(F.col("salary_lpa") < 0).count() == 0
+
+
+def test_learners_are_fitted_side_by_side(spark, monkeypatch):
+    """Made-up predictions; each job waits until all six have begun."""
+    begun = threading.Barrier(6, timeout=20)
+
+    def replace(name, rows, schema):
+        def job(spark, tables_dir):
+            begun.wait()
+            return spark.createDataFrame(rows, schema)
+        job.__name__ = name
+        monkeypatch.setattr(models, name, job)
+
+    for name in ("logistic_regression_placement", "random_forest_placement", "boosted_trees_placement"):
+        replace(name, [(1, 1, 1, 0.9), (2, 0, 0, 0.1)], "student_id long, label int, prediction int, probability_placed double")
+    for name in ("random_forest_salary", "boosted_salary_depthwise", "boosted_salary_leafwise"):
+        replace(name, [(1, 1.0, 1.1), (2, 2.0, 1.9)], "student_id long, label_log double, prediction_log double")
+    monkeypatch.setattr(models, "salary_rows", lambda *_: spark.createDataFrame([("train", 1.5)], "split string, label_log double"))
+    rows = models.learned_model_laws(spark, "").collect()
+    assert len(rows) == 6 and all(row.holds and row.rows == 2 for row in rows)
